@@ -108,3 +108,18 @@ ORDER_MESSAGE = _s(
 TOPIC_RECORD = _s(("topic", StringType()), ("key", StringType()), ("value", StringType()))
 
 BINARY_VALUE = _s(("value", BinaryType()))
+
+ORDER_STREAM = _s(("msg_offset", LongType()), ("received_at", TimestampType()), ("payload", StringType()))
+
+ENRICHED_ORDER = _s(
+    ("msg_offset", LongType()),
+    ("order_id", LongType()),
+    ("user_id", LongType()),
+    ("amount", DoubleType()),
+    ("order_ts", TimestampType()),
+    ("name", StringType()),
+    ("age", IntegerType()),
+    ("email", StringType()),
+)
+
+WINDOW_TOTAL = _s(("window_start", TimestampType()), ("window_end", TimestampType()), ("total_amount", DoubleType()))

@@ -60,13 +60,17 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
     return reader.json(path)
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """Files that each hold a JSON array (a row per element) or a lone object (one row).
 
-    Files are parsed independently and in parallel; a record whose fields do not
-    fit the schema gives nulls in all of them.
+    Returns one ``record`` column of JSON text per element, for the caller to
+    decode with its own schema, so one mistyped element spoils only itself.
+    Each file is one JSON document and is parsed by one task; files run in
+    parallel.
     """
-    return spark.read.schema(schema).options(multiLine="true", mode="PERMISSIVE").json(path)
+    doc = F.trim(F.col("value"))
+    elements = F.when(doc.startswith("["), F.from_json(doc, "array<string>")).otherwise(F.array(doc))
+    return spark.read.text(path, wholetext=True).select(F.explode(elements).alias("record"))
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
