@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,8 @@ def retail_batch_job(spark: SparkSession, data_dir: str, out_root: str | None =
 
     Layout under ``out_root``: ``enriched/`` (Parquet by store and date),
     ``metrics/<table>/`` (JSON), ``history/`` (the unvalidated history as
-    headerless CSV, which seeds the update stream's history). Metrics are computed
-    from the written facts, so their lineage starts at that table.
+    headerless CSV, which seeds the update stream's history). The returned facts
+    are read back from the written table.
     """
     use_utc(spark)
     out_root = out_root or work_dir(spark, "retail")
@@ -54,17 +55,21 @@ def retail_batch_job(spark: SparkSession, data_dir: str, out_root: str | None =
         read_table(spark, data_dir, "store_features", STORE_FEATURES),
     )
     facts_path = f"{out_root}/enriched"
-    files.write_partitioned(enriched, facts_path, ["store", "date"])
-    facts = spark.read.schema(ENRICHED_SALES).parquet(facts_path)
-
-    metrics = retail.store_metrics(facts)
-    write_metrics_json(metrics, f"{out_root}/metrics", "store_metrics")
-    write_metrics_json(retail.department_metrics(facts), f"{out_root}/metrics", "department_metrics")
-    write_metrics_json(retail.weekly_trends(facts), f"{out_root}/metrics", "weekly_trends")
-    write_metrics_json(retail.holiday_comparison(facts), f"{out_root}/metrics", "holiday_comparison")
-    retail.top_stores(metrics, 3).show(truncate=False)
-    files.write_csv(history, f"{out_root}/history", mode="overwrite")
-    return facts.select(*ENRICHED_SALES.fieldNames())
+    # The facts feed one write and five aggregations; keep them instead of
+    # re-reading the thousands of small store/date files the write produces.
+    facts = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files.write_partitioned(facts, facts_path, ["store", "date"])
+        metrics = retail.store_metrics(facts)
+        write_metrics_json(metrics, f"{out_root}/metrics", "store_metrics")
+        write_metrics_json(retail.department_metrics(facts), f"{out_root}/metrics", "department_metrics")
+        write_metrics_json(retail.weekly_trends(facts), f"{out_root}/metrics", "weekly_trends")
+        write_metrics_json(retail.holiday_comparison(facts), f"{out_root}/metrics", "holiday_comparison")
+        retail.top_stores(metrics, 3).show(truncate=False)
+        files.write_csv(history, f"{out_root}/history", mode="overwrite")
+    finally:
+        facts.unpersist()
+    return spark.read.schema(ENRICHED_SALES).parquet(facts_path).select(*ENRICHED_SALES.fieldNames())
 
 
 def store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

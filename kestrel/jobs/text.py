@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.plans import text as T
-from kestrel.session import work_dir
+from kestrel.session import spread, work_dir
 from kestrel.sources import files
 from kestrel.sources.tables import read_table
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("text")
+    return spread(read_table(spark, data_dir, "documents").select("text"))
 
 
 def total_words(spark: SparkSession, data_dir: str) -> DataFrame:

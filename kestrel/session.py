@@ -54,3 +54,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     (and adaptive execution may still pick a broadcast from runtime sizes).
     """
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks to spread a partitioned write over: the session's shuffle partition count.
+
+    Giving the count explicitly keeps adaptive execution from merging a small
+    shuffle into one task that then writes every folder in turn.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the input has fewer partitions.
+
+    Inputs of many files already have many partitions and pass through unchanged;
+    a few large files get spread out before expensive per-row work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

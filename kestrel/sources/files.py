@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kestrel.session import writer_tasks
+
 # Spark's own class name for the Avro file source; works without the short alias.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -85,7 +87,7 @@ def write_parquet(df: DataFrame, path: str, single_file: bool = False, mode: str
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
     """Parquet in ``key=value`` folders, clustered first so each folder gets few files."""
     keys = list(keys)
-    df.repartition(*keys).write.mode(mode).partitionBy(*keys).parquet(path)
+    df.repartition(writer_tasks(df.sparkSession), *keys).write.mode(mode).partitionBy(*keys).parquet(path)
 
 
 def read_partition(spark: SparkSession, base: str, schema: StructType | None = None, **keys) -> DataFrame:

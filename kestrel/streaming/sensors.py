@@ -85,11 +85,11 @@ def read_latest_snapshot(spark: SparkSession, root: str, sensor_id: int | None =
 
     No committed snapshot gives an empty result; any other failure is raised.
     """
-    markers = lake.committed_markers(spark, f"{root}/state")
-    if markers is None:
+    newest = lake.latest_marker(spark, f"{root}/state")
+    if newest is None:
         return spark.createDataFrame([], SENSOR_STATISTICS)
-    newest = markers.orderBy(F.desc("version")).select("label", "version").first()
-    path = f"{root}/snapshots/hour={newest.label}/version={newest.version}/json"
+    version, label = newest
+    path = f"{root}/snapshots/hour={label}/version={version}/json"
     snap = spark.read.schema(SENSOR_STATISTICS).json(path)
     if sensor_id is not None:
         snap = snap.filter(F.col("sensor_id") == F.lit(sensor_id))

@@ -12,12 +12,18 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
+@pytest.fixture(scope="session")
+def data_root():
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
