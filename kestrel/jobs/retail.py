@@ -43,8 +43,8 @@ def retail_batch_job(spark: SparkSession, data_dir: str, out_root: str | None =
 
     Layout under ``out_root``: ``enriched/`` (Parquet by store and date),
     ``metrics/<table>/`` (JSON), ``history/`` (the unvalidated history as
-    headerless CSV, which seeds the update stream's history). The returned facts
-    are read back from the written table.
+    headerless CSV, which seeds the update stream's history). Returns the
+    enriched facts.
     """
     use_utc(spark)
     out_root = out_root or work_dir(spark, "retail")
@@ -69,13 +69,19 @@ def retail_batch_job(spark: SparkSession, data_dir: str, out_root: str | None =
         files.write_csv(history, f"{out_root}/history", mode="overwrite")
     finally:
         facts.unpersist()
-    return spark.read.schema(ENRICHED_SALES).parquet(facts_path).select(*ENRICHED_SALES.fieldNames())
+    # The same rows as the written facts; recomputing them from the source tables
+    # is cheaper than listing and opening one small file per store and week.
+    return enriched.select(*ENRICHED_SALES.fieldNames())
 
 
 def store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.store_metrics(load_enriched(spark, data_dir))
 
 
+def store_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail.store_type_metrics(load_enriched(spark, data_dir))
+
+
 def top_stores(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return retail.top_stores(retail.store_metrics(load_enriched(spark, data_dir)), k)
 
@@ -168,6 +174,12 @@ FROM enriched GROUP BY store ORDER BY total_weekly_sales DESC, store
 
 TOP_STORES_SQL = STORE_METRICS_SQL + " LIMIT 3"
 
+STORE_TYPE_METRICS_SQL = _ENRICHED_CTE + """
+SELECT type, date, SUM(weekly_sales) AS total_weekly_sales, AVG(weekly_sales) AS average_weekly_sales,
+  COUNT(*) AS no_of_records
+FROM enriched GROUP BY type, date
+"""
+
 DEPARTMENT_METRICS_SQL = _ENRICHED_CTE + """
 SELECT store, department, SUM(weekly_sales) AS total_weekly_sales FROM enriched GROUP BY store, department
 """

@@ -125,3 +125,16 @@ def store_department_grid(stores: DataFrame, sales: DataFrame) -> DataFrame:
     store_ids = stores.select("store").distinct()
     departments = sales.select("department").filter(F.col("department") > 0).distinct()
     return departments.crossJoin(broadcast_if_small(store_ids, DIMENSION_BROADCAST_ROWS)).select("store", "department")
+
+
+def store_type_metrics(enriched: DataFrame) -> DataFrame:
+    """Weekly sales per store type and week: total, per-row mean and rows.
+
+    Facts whose store is not in the store table have a null type and form their
+    own group.
+    """
+    return enriched.groupBy("type", "date").agg(
+        F.sum("weekly_sales").alias("total_weekly_sales"),
+        F.avg("weekly_sales").alias("average_weekly_sales"),
+        F.count(F.lit(1)).alias("no_of_records"),
+    )

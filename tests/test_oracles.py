@@ -1,5 +1,5 @@
-"""Each job against its DuckDB statement, on the 0.01 scale and on the odd tables
-(nulls, repeated rows, repeated keys)."""
+"""Each job against its DuckDB statement on the odd tables (nulls, repeated rows,
+repeated keys); the entry-point checks run the same statements on the 0.01 scale."""
 
 import pytest
 
@@ -9,6 +9,7 @@ from tests.compare import assert_matches_sql
 CASES = [
     (retail.store_metrics, retail.STORE_METRICS_SQL),
     (retail.top_stores, retail.TOP_STORES_SQL),
+    (retail.store_type_metrics, retail.STORE_TYPE_METRICS_SQL),
     (retail.department_metrics, retail.DEPARTMENT_METRICS_SQL),
     (retail.weekly_trends, retail.WEEKLY_TRENDS_SQL),
     (retail.holiday_comparison, retail.HOLIDAY_COMPARISON_SQL),
@@ -55,7 +56,7 @@ CASES = [
 LOOSE = {"merge_sensor_statistics": 9}
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_job_matches_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
@@ -72,3 +73,14 @@ def test_sensor_payload_roundtrip(spark, data_root):
     data_dir = f"{data_root}/odd"
     out = sensors.sensor_payload_roundtrip(spark, data_dir).drop("payload")
     assert_matches_sql(out, data_dir, sensors.SENSOR_PAYLOAD_ROUNDTRIP_SQL)
+
+
+def test_partition_profiles_cover_every_row(spark, data_root):
+    from kestrel.jobs import layout
+
+    data_dir = f"{data_root}/sf0.01"
+    total = spark.read.parquet(f"{data_dir}/lineitem.parquet").count()
+    for job in (layout.lineitem_partition_profile, layout.partition_profile_after_rebalance):
+        rows = job(spark, data_dir).collect()
+        assert sum(r.rows for r in rows) == total
+        assert all(0 < len(r.first_keys) <= 5 and r.first_keys == sorted(r.first_keys) for r in rows)
