@@ -12,4 +12,4 @@ The package is organised by what a module does, not by domain alone:
 * ``jobs``      -- runnable jobs that read a folder of tables and run one plan.
 """
 
-__all__ = ["session"]
+

@@ -47,13 +47,14 @@ def archive_by_event_hour(valid: DataFrame, root: str, batch_id: int | None = No
     lake.write_hour_archive(encoded_readings(rows, lake.HOUR_KEYS), root, batch_id)
 
 
+def _at_hour(df: DataFrame, when: datetime) -> DataFrame:
+    t = when.astimezone(timezone.utc)
+    return df.withColumns({"year": F.lit(f"{t:%Y}"), "month": F.lit(f"{t:%m}"), "day": F.lit(f"{t:%d}"), "hour": F.lit(f"{t:%H}")})
+
+
 def archive_by_batch_hour(valid: DataFrame, root: str, batch_time: datetime, batch_id: int | None = None) -> None:
     """Encoded readings under the hour the batch ran (literal partition values)."""
-    t = batch_time.astimezone(timezone.utc)
-    rows = valid.withColumns(
-        {"year": F.lit(f"{t:%Y}"), "month": F.lit(f"{t:%m}"), "day": F.lit(f"{t:%d}"), "hour": F.lit(f"{t:%H}")}
-    )
-    lake.write_hour_archive(encoded_readings(rows, lake.HOUR_KEYS), root, batch_id)
+    lake.write_hour_archive(encoded_readings(_at_hour(valid, batch_time), lake.HOUR_KEYS), root, batch_id)
 
 
 def read_archived_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +134,13 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, clock: str = "proc
     try:
         ran_at = _batch_time(batch, clock)
         readings = valid.select("sensor_id", "reading_ms", "temperature", "humidity")
-        archive_by_event_hour(readings, f"{root}/archive_event_hour", batch_id)
-        archive_by_batch_hour(readings, f"{root}/archive_batch_hour", ran_at, batch_id)
+        # Encode each reading once; both archives store the same binary records.
+        encoded = encoded_readings(P.with_event_hour(readings), lake.HOUR_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lake.write_hour_archive(encoded, f"{root}/archive_event_hour", batch_id)
+            lake.write_hour_archive(_at_hour(encoded.drop(*lake.HOUR_KEYS), ran_at), f"{root}/archive_batch_hour", batch_id)
+        finally:
+            encoded.unpersist()
 
         partials = P.partial_statistics(readings)
         if last is not None:

@@ -67,14 +67,39 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(r) for r in cur.fetchall()]
 
 
+def _split(row: tuple, digits: int) -> tuple[tuple, tuple]:
+    """Exact part (everything but floats) and float part of a normalized row."""
+    exact, floats = [], []
+    for v in row:
+        n = _norm(v, 17)
+        if isinstance(n, float):
+            exact.append("<float>")
+            floats.append(n)
+        else:
+            exact.append(n)
+    return tuple(exact), tuple(floats)
+
+
 def same_rows(left: list[tuple], right: list[tuple], digits: int = 10) -> tuple[bool, str]:
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
-    if a == b:
+    """Multiset equality; floats match within a relative tolerance of 10**-digits."""
+    tol = 10.0 ** (-digits)
+    groups: dict = {}
+    for side, rows in ((0, left), (1, right)):
+        for r in rows:
+            exact, floats = _split(r, digits)
+            groups.setdefault(exact, ([], []))[side].append(floats)
+    bad = []
+    for exact, (a, b) in groups.items():
+        if len(a) != len(b):
+            bad.append((exact, len(a), len(b)))
+            continue
+        for fa, fb in zip(sorted(a), sorted(b)):
+            if not all(math.isclose(x, y, rel_tol=tol, abs_tol=tol) for x, y in zip(fa, fb)):
+                bad.append((exact, fa, fb))
+                break
+    if not bad:
         return True, ""
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    return False, f"{sum(a.values())} vs {sum(b.values())} rows; only spark: {only_a}; only duckdb: {only_b}"
+    return False, f"{len(left)} vs {len(right)} rows; first differences: {bad[:5]}"
 
 
 def assert_matches_sql(df, data_dir: str, sql: str, digits: int = 10) -> None:
