@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import NumericType
+
 from kestrel.functions.columns import epoch_seconds_year, release_year
+from kestrel.operators.ranking import with_row_number
 
 # Genre labels dropped from a catalogue, and labels renamed, as the catalogue spells them.
 DROPPED_GENRES = ["IMAX", "(no genres listed)"]
@@ -130,9 +133,33 @@ def ratings_collected_by_user(ratings: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
-    """First n rows in a total order (ascending, nulls first); a per-task top-n."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+def first_rows(df: DataFrame, n: int, order: Sequence[str], merge_rows: int = 20_000_000) -> DataFrame:
+    """First n rows in a total order (ascending, nulls first).
+
+    Spark's per-task top-n ends by merging (input partitions x n) rows in one
+    task; while that is at most ``merge_rows`` it is used. Past it, a cutoff on
+    the leading numeric key is found with ``approxQuantile`` and checked by a
+    count, only rows at or below it are kept (a filter Spark pushes to the scan),
+    and those are numbered with the distributed row number. Exact either way.
+    """
+    ordered = [F.col(c).asc_nulls_first() for c in order]
+    lead = order[0]
+    numeric = isinstance(df.schema[lead].dataType, NumericType)
+    if not numeric or df.rdd.getNumPartitions() * n <= merge_rows:
+        return df.orderBy(*ordered).limit(n)
+    total = df.count()
+    if total <= n:
+        return df
+    share = min(1.0, 1.2 * n / total)
+    while True:
+        cutoff = df.approxQuantile(lead, [share], 0.001)
+        keep = F.col(lead).isNull() if not cutoff else (F.col(lead).isNull() | (F.col(lead) <= F.lit(cutoff[0])))
+        if share >= 1.0 or df.filter(keep).count() >= n:
+            break
+        share = min(1.0, share * 2)
+    candidates = df.filter(keep) if share < 1.0 else df
+    numbered = with_row_number(candidates, list(order), "__rank")
+    return numbered.filter(F.col("__rank") <= n).drop("__rank")
 
 
 def global_totals(df: DataFrame, col: str) -> DataFrame:

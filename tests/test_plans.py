@@ -356,3 +356,14 @@ def test_rows_to_json_leaves_out_nulls(spark):
     df = spark.createDataFrame([Row(user_id=1, name="Zoë \"Q\"", age=None, email=None)], "user_id long, name string, age int, email string")
     (r,) = O.rows_to_json(df, "user_id").collect()
     assert json.loads(r.json) == {"user_id": 1, "name": 'Zoë "Q"'}
+
+
+def test_first_rows_cutoff_path_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.randint(0, 30) if i % 17 else None, rnd.randint(0, 5), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "t long, u long, id long")
+    key = lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1], r[2])
+    expect = sorted(rows, key=key)[:120]
+    for merge_rows in (10**9, 0):
+        got = sorted((tuple(r) for r in M.first_rows(df, 120, ["t", "u", "id"], merge_rows=merge_rows).collect()), key=key)
+        assert got == expect
