@@ -60,7 +60,7 @@ def request_allocations(requests: DataFrame, employees: DataFrame, allocations:
         status.alias("allocation_status"),
     )
     new_rows = decisions.filter("accepted").select(
-        F.col("request_id").alias("request_id"), "employee_id", "manager_id", "equipment_type", "allocation_status", "request_date"
+        "request_id", "employee_id", "manager_id", "equipment_type", "allocation_status", "request_date"
     )
     table = append_with_ids(allocations, new_rows, ["request_id"])
     rejected = decisions.filter(~F.col("accepted")).withColumn("reason", F.lit("employee is not an active employee"))

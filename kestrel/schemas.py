@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DateType,
     DoubleType,
     FloatType,
