@@ -43,8 +43,7 @@ def encoded_readings(valid: DataFrame, keep=()) -> DataFrame:
 
 def archive_by_event_hour(valid: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Encoded readings under the zero-padded UTC hour of their event time."""
-    rows = P.with_event_hour(valid)
-    lake.write_hour_archive(encoded_readings(rows, lake.HOUR_KEYS), root, batch_id)
+    lake.write_hour_archive(encoded_readings(P.with_event_hour(valid), lake.HOUR_KEYS), root, batch_id)
 
 
 def _at_hour(df: DataFrame, when: datetime) -> DataFrame:
@@ -54,7 +53,7 @@ def _at_hour(df: DataFrame, when: datetime) -> DataFrame:
 
 def archive_by_batch_hour(valid: DataFrame, root: str, batch_time: datetime, batch_id: int | None = None) -> None:
     """Encoded readings under the hour the batch ran (literal partition values)."""
-    lake.write_hour_archive(encoded_readings(_at_hour(valid, batch_time), lake.HOUR_KEYS), root, batch_id)
+    lake.write_hour_archive(encoded_readings(_at_hour(valid, batch_time), lake.HOUR_KEYS), root, batch_id, cluster=False)
 
 
 def read_archived_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -134,11 +133,14 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, clock: str = "proc
     try:
         ran_at = _batch_time(batch, clock)
         readings = valid.select("sensor_id", "reading_ms", "temperature", "humidity")
-        # Encode each reading once; both archives store the same binary records.
+        # Encode each reading once (rows spread evenly over the tasks) and store the
+        # same binary records in both archives; only the event-hour archive needs
+        # clustering by hour.
         encoded = encoded_readings(P.with_event_hour(readings), lake.HOUR_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lake.write_hour_archive(encoded, f"{root}/archive_event_hour", batch_id)
-            lake.write_hour_archive(_at_hour(encoded.drop(*lake.HOUR_KEYS), ran_at), f"{root}/archive_batch_hour", batch_id)
+            batch_hour = _at_hour(encoded.drop(*lake.HOUR_KEYS), ran_at)
+            lake.write_hour_archive(batch_hour, f"{root}/archive_batch_hour", batch_id, cluster=False)
         finally:
             encoded.unpersist()
 
