@@ -47,13 +47,32 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is checked to be small.
+# Estimated bytes per value of each column type when sizing a broadcast; text and
+# nested values are counted generously.
+_TYPE_BYTES = {
+    "boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4,
+    "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16,
+}
+_OTHER_BYTES = 48
 
-    Past the bound the side is returned unhinted, so Spark plans a shuffle join
-    (and adaptive execution may still pick a broadcast from runtime sizes).
+# Largest estimated size of a side that is broadcast.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    return sum(_TYPE_BYTES.get(f.dataType.typeName(), _OTHER_BYTES) for f in df.schema.fields) + 16
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only for a side whose size is checked to be small.
+
+    The bound is the smaller of ``max_rows`` and ``max_bytes`` over the estimated
+    row width, and the row count is checked by reading at most that many rows
+    plus one. Past the bound the side is returned unhinted, so Spark plans a
+    shuffle join (adaptive execution may still broadcast from runtime sizes).
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    bound = min(max_rows, max(1, max_bytes // estimated_row_bytes(df)))
+    return F.broadcast(df) if row_count_at_most(df, bound) else df
 
 
 def writer_tasks(spark: SparkSession) -> int:
