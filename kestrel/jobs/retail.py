@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans import retail
 from kestrel.schemas import ENRICHED_SALES, STORE_FEATURES, STORES, WEEKLY_SALES
-from kestrel.session import use_utc, work_dir
+from kestrel.session import run_together, use_utc, work_dir
 from kestrel.sources import files
 from kestrel.sources.tables import read_table
 
@@ -59,14 +59,17 @@ def retail_batch_job(spark: SparkSession, data_dir: str, out_root: str | None =
     # re-reading the thousands of small store/date files the write produces.
     facts = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files.write_partitioned(facts, facts_path, ["store", "date"])
         metrics = retail.store_metrics(facts)
-        write_metrics_json(metrics, f"{out_root}/metrics", "store_metrics")
-        write_metrics_json(retail.department_metrics(facts), f"{out_root}/metrics", "department_metrics")
-        write_metrics_json(retail.weekly_trends(facts), f"{out_root}/metrics", "weekly_trends")
-        write_metrics_json(retail.holiday_comparison(facts), f"{out_root}/metrics", "holiday_comparison")
+        # The writes are independent; run them as concurrent jobs.
+        run_together(
+            lambda: files.write_partitioned(facts, facts_path, ["store", "date"]),
+            lambda: write_metrics_json(metrics, f"{out_root}/metrics", "store_metrics"),
+            lambda: write_metrics_json(retail.department_metrics(facts), f"{out_root}/metrics", "department_metrics"),
+            lambda: write_metrics_json(retail.weekly_trends(facts), f"{out_root}/metrics", "weekly_trends"),
+            lambda: write_metrics_json(retail.holiday_comparison(facts), f"{out_root}/metrics", "holiday_comparison"),
+            lambda: files.write_csv(history, f"{out_root}/history", mode="overwrite"),
+        )
         retail.top_stores(metrics, 3).show(truncate=False)
-        files.write_csv(history, f"{out_root}/history", mode="overwrite")
     finally:
         facts.unpersist()
     # The same rows as the written facts; recomputing them from the source tables

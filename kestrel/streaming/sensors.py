@@ -27,6 +27,7 @@ from pyspark.sql.types import BinaryType, DoubleType, FloatType, IntegerType, Lo
 from kestrel.functions import binary_records as B
 from kestrel.plans import sensors as P
 from kestrel.schemas import SENSOR_STATISTICS
+from kestrel.session import run_together
 from kestrel.sources import lake
 
 ARCHIVE_SCHEMA = StructType([StructField("value", BinaryType())])
@@ -76,8 +77,11 @@ def _reading_target() -> StructType:
 def publish_snapshot(stats: DataFrame, root: str, hour_label: str, version: int) -> None:
     """The hour's statistics as JSON and as binary records in Parquet."""
     base = f"{root}/snapshots/hour={hour_label}/version={version}"
-    stats.write.mode("overwrite").json(f"{base}/json")
-    B.encode(stats, B.SENSOR_STATISTICS_FIELDS, "AggregatedSensorReading").write.mode("overwrite").parquet(f"{base}/binary")
+    binary = B.encode(stats, B.SENSOR_STATISTICS_FIELDS, "AggregatedSensorReading")
+    run_together(
+        lambda: stats.write.mode("overwrite").json(f"{base}/json"),
+        lambda: binary.write.mode("overwrite").parquet(f"{base}/binary"),
+    )
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, sensor_id: int | None = None) -> DataFrame:
@@ -138,9 +142,11 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, clock: str = "proc
         # clustering by hour.
         encoded = encoded_readings(P.with_event_hour(readings), lake.HOUR_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lake.write_hour_archive(encoded, f"{root}/archive_event_hour", batch_id)
             batch_hour = _at_hour(encoded.drop(*lake.HOUR_KEYS), ran_at)
-            lake.write_hour_archive(batch_hour, f"{root}/archive_batch_hour", batch_id, cluster=False)
+            run_together(
+                lambda: lake.write_hour_archive(encoded, f"{root}/archive_event_hour", batch_id),
+                lambda: lake.write_hour_archive(batch_hour, f"{root}/archive_batch_hour", batch_id, cluster=False),
+            )
         finally:
             encoded.unpersist()
 
