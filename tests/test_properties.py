@@ -64,7 +64,8 @@ def test_binary_records_roundtrip(spark, rows):
     enc = B.encode(df, B.SENSOR_READING_FIELDS, "SensorReading", keep=["sensor_id"], out="payload").withColumnRenamed("sensor_id", "original")
     dec = B.decode(enc, B.SENSOR_READING_FIELDS, "SensorReading", SENSOR_READING, col="payload", keep=["original"])
     got = sorted((tuple(r)[1:] for r in dec.collect()), key=repr)
-    expect = sorted(((a or 0, b or 0, c or 0.0, d or 0.0) for a, b, c, d in rows), key=repr)
+    zero = lambda v, z: z if v is None else v
+    expect = sorted(((zero(a, 0), zero(b, 0), zero(c, 0.0), zero(d, 0.0)) for a, b, c, d in rows), key=repr)
     assert got == expect
 
 
