@@ -89,6 +89,17 @@ def test_sensor_pipeline_restart_matches_batch(spark):
     assert SS.read_latest_snapshot(spark, f"{root}/out", sensor_id=999).count() == 0
     archived = SS.read_archived_readings(spark, f"{root}/out/archive_event_hour")
     assert archived.count() == P.validate_readings(df).count()
+    # Each replayed micro-batch is filed under the hour of its latest arrival.
+    cuts = [dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 4), dt.datetime(2025, 4, 1)]
+    expect_hours = {}
+    for lo, hi in zip(cuts, cuts[1:]):
+        part = [r for r in rows if lo <= r[4] < hi]
+        latest = max(r[4] for r in part)
+        label = (f"{latest:%Y}", f"{latest:%m}", f"{latest:%d}", f"{latest:%H}")
+        kept = P.validate_readings(spark.createDataFrame(part, READINGS_WITH_ARRIVAL)).count()
+        expect_hours[label] = expect_hours.get(label, 0) + kept
+    by_batch_hour = SS.read_archived_readings(spark, f"{root}/out/archive_batch_hour").groupBy("year", "month", "day", "hour").count()
+    assert {(r.year, r.month, r.day, r.hour): r["count"] for r in by_batch_hour.collect()} == expect_hours
 
 
 def test_no_snapshot_gives_no_rows(spark):
