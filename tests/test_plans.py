@@ -367,3 +367,22 @@ def test_first_rows_cutoff_path_matches_brute_force(spark):
     for merge_rows in (10**9, 0):
         got = sorted((tuple(r) for r in M.first_rows(df, 120, ["t", "u", "id"], merge_rows=merge_rows).collect()), key=key)
         assert got == expect
+
+
+def test_allocation_notifications_route_each_change(spark):
+    requested = spark.createDataFrame(
+        [(1, 10, "LAPTOP", dt.date(2024, 1, 1), "APPROVAL_PENDING"), (2, 11, "MOUSE", dt.date(2024, 1, 1), "REQUESTED")],
+        "request_id long, employee_id long, equipment_type string, request_date date, allocation_status string",
+    )
+    returns = spark.createDataFrame(
+        [(3, 30, "RETURNED", dt.date(2025, 1, 15), False), (4, 31, "OVERDUE_RETURNED", dt.date(2025, 1, 15), True)],
+        "id long, equipment_id long, allocation_status string, return_date date, needs_repair boolean",
+    )
+    overdue = spark.createDataFrame([(5, 12, 32, dt.date(2025, 1, 1))], "id long, employee_id long, equipment_id long, expected_return_date date")
+    got = sorted((r.receiver, r.message_type, r.allocation_id) for r in E.allocation_notifications(requested=requested, returns=returns, overdue=overdue).collect())
+    assert got == [
+        ("EMPLOYEE", "OVERDUE_NOTIFICATION", 5),
+        ("INVENTORY", "EQUIPMENT_RETURNED", 3),
+        ("MAINTENANCE", "MAINTENANCE_REQUEST", 4),
+        ("MANAGER", "ALLOCATION_REQUEST", 1),
+    ]
