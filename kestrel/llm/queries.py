@@ -4,18 +4,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.llm.contamination import find_contained
 from kestrel.llm.mixing import mix_sources
 from kestrel.llm.near_duplicates import near_duplicate_groups
+from kestrel.llm.secret_scan import KNOWN, find_secrets
+from kestrel.llm.seen_lines import drop_repeated_lines
 from kestrel.llm.token_files import token_index, write_token_files
+from kestrel.llm.url_filter import judge_urls
 from kestrel.session import work_dir
 from kestrel.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2.0
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def tokenizer_file() -> str:
@@ -45,3 +56,33 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file())
     return token_index(spark, path)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document are dropped as repeated elsewhere, and a digest of the rest."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(documents).select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _joined_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    kinds = F.array(*[F.lit(name) for name, *_ in KNOWN], F.lit("random"))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def _count_of_kind(kind: int) -> Column:
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places in each document that look like credentials, counted by kind of known pattern."""
+    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = [_count_of_kind(i).alias(f"n_{name}") for i, (name, *_) in enumerate(KNOWN)]
+    known = F.filter("secrets", lambda s: s["kind"] < len(KNOWN))
+    return found.select("doc_id", *counts, F.sha2(_joined_spans(known), 256).alias("base_sha256"), _joined_spans(F.col("secrets")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
