@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.contamination import find_contained
+from kestrel.llm.main_text import extract_main_text
 from kestrel.llm.mixing import mix_sources
 from kestrel.llm.near_duplicates import near_duplicate_groups
+from kestrel.llm.quality import score_quality
 from kestrel.llm.secret_scan import KNOWN, find_secrets
 from kestrel.llm.seen_lines import drop_repeated_lines
 from kestrel.llm.token_files import token_index, write_token_files
 from kestrel.llm.url_filter import judge_urls
+from kestrel.llm.vector_search import top_by_inner_product
 from kestrel.session import work_dir
 from kestrel.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2.0
+MIN_QUALITY = 0.3
 URL_RULES = (
     ("allow", "com/"),
     ("block", "example.com/en/"),
@@ -86,3 +90,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document, and whether it is good enough to keep."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return top_by_inner_product(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
