@@ -120,10 +120,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], order: int =
     histogram = sorted(held.collect())
     good, bad = sum(r.good for r in histogram), sum(r.bad for r in histogram)
     cut_off, smallest, good_below, bad_below = float("-inf"), 1.0, 0, 0
-    for row in histogram if good and bad else []:
+    for row, lower in zip(histogram, [histogram[0], *histogram]) if good and bad else []:
         apart = abs(good_below / good - (1 - bad_below / bad))
         if apart < smallest:
-            cut_off, smallest = row.bin, apart
+            cut_off, smallest = (row.bin + lower.bin) / 2, apart
         good_below, bad_below = good_below + row.good, bad_below + row.bad
     judged = judged.withColumn("__address", address)
     scored = scored.select(F.col("address").alias("__scored"), "score")
