@@ -20,21 +20,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.running import with_total_before
+from kestrel.session import shared_root
 
 TOKEN_ROWS = "doc_id long, n_tokens long, ids array<int>"
 _BATCH_BYTES = 4 << 20
-_KNOWN_PIECES = 500_000
+_KNOWN_PIECES = 600_000
 # Where the byte-level pattern always starts a new word: before a space or a line break
-# that stands alone between visible characters (matches share those, hence two passes),
-# after such a line break, and between a letter or digit and a full stop or comma.
+# that stands alone between visible characters, after such a line break, and between a
+# letter or digit and a full stop or comma. Matches share their ends, hence two passes for spaces.
 _SEEN = r"[\pL\pN\pP\pS]"
 _HIDDEN = r"[^\pL\pN\pP\pS]"
-_CUTS = (
-    (rf"({_SEEN})\n({_SEEN})", "\\1\0\n\0\\2"),
-    (rf"({_SEEN}) ({_SEEN})", "\\1\0 \\2"),
-    (rf"({_SEEN}) ({_SEEN})", "\\1\0 \\2"),
-    (r"([A-Za-z0-9])([.,])", "\\1\0\\2"),
-)
+_SPACE_CUT = (rf"({_SEEN}) ({_SEEN})", "\\1\0 \\2")
+_LONE_SPACES_ONLY = (rf"(^|{_HIDDEN}) ", rf" ({_HIDDEN}|$)")
+_OTHER_CUTS = ((rf"({_SEEN})\n({_SEEN})", "\\1\0\n\0\\2"), (r"([A-Za-z0-9])([.,])", "\\1\0\\2"))
+
+
+def _cut(texts: pa.Array) -> pa.Array:
+    """Mark the places where a text can be cut with a zero character."""
+    # Most texts have no other white space beside their spaces, and need no pattern for them.
+    odd = pc.or_(*[pc.match_substring_regex(texts, p) for p in _LONE_SPACES_ONLY])
+    plain = pc.replace_substring(pc.if_else(odd, "", texts), " ", "\0 ")
+    rest = pc.if_else(odd, texts, "")
+    for _ in range(2):
+        rest = pc.replace_substring_regex(rest, *_SPACE_CUT)
+    cut = pc.if_else(odd, rest, plain)
+    for pattern, replacement in _OTHER_CUTS:
+        cut = pc.replace_substring_regex(cut, pattern, replacement)
+    return cut
 
 
 class _Encoder:
@@ -48,11 +60,20 @@ class _Encoder:
         self.line_break = self._ids(["\n"])[0]
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.odd = "|".join([r"\n", r"^ ?$", rf"^ {_HIDDEN}", r"^[^\pL\pN\pP\pS ]", rf"{_HIDDEN}$", *added])
-        self._forget()
-
-    def _forget(self):
         self.places: dict[str, int] = {}
         self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int32)
+
+    def _forget(self) -> None:
+        """Forget the pieces that came in one batch only; older uses count half each time."""
+        keep = np.flatnonzero(self.uses > 1)
+        if len(keep) > 0.8 * _KNOWN_PIECES:
+            keep = np.flatnonzero(self.uses > np.median(self.uses[keep]))
+        names = list(self.places)
+        sizes = np.diff(self.bounds)[keep]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        self.ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.bounds[keep] - bounds[:-1], sizes)]
+        self.places, self.bounds, self.uses = {names[k]: i for i, k in enumerate(keep)}, bounds, self.uses[keep] // 2
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -74,23 +95,23 @@ class _Encoder:
         self.places.update(zip([*plain, *other], range(len(self.places), len(self.places) + len(pieces))))
         self.ids = np.concatenate([self.ids, *new, *alone])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
+        self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int32)])
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Each text's token ids and the end id."""
         texts = texts.cast(pa.large_string()).fill_null("")
         marked = pc.match_substring(texts, "\0")
         # A text that holds the mark itself is encoded in one piece, below.
-        cut = pc.if_else(marked, "", texts)
-        for pattern, replacement in _CUTS:
-            cut = pc.replace_substring_regex(cut, pattern, replacement)
-        pieces = pc.split_pattern(cut, "\0")
+        pieces = pc.split_pattern(_cut(pc.if_else(marked, "", texts)), "\0")
         words = pc.dictionary_encode(pieces.flatten())
         distinct = words.dictionary.to_pylist()
         if len(self.places) > _KNOWN_PIECES:
             self._forget()
         if new := [p for p in distinct if p not in self.places]:
             self._learn(new)
-        place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        found = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
+        self.uses[found] += 1
+        place = found[words.indices.to_numpy()]
         starts, sizes = self.bounds[place], self.bounds[place + 1] - self.bounds[place]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(before[-1]) + np.repeat(starts - before[:-1], sizes)]
@@ -175,6 +196,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                 [batch.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64())], ["doc_id", "n_tokens", "ids_crc32"]
             )
 
-    checked = read_token_files(spark, path).mapInArrow(check, "doc_id long, n_tokens long, ids_crc32 long")
+    shared_root(spark)
+    # Stored first, as ordering the rows reads them twice.
+    checked = read_token_files(spark, path).mapInArrow(check, "doc_id long, n_tokens long, ids_crc32 long").checkpoint()
     order = [F.col("doc_id"), F.col("n_tokens"), F.col("ids_crc32")]
     return with_total_before(checked, "n_tokens", order, "start").select("doc_id", "start", "n_tokens", "ids_crc32")
