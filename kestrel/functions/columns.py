@@ -26,7 +26,7 @@ def release_year(title: Column, default: int = 9999) -> Column:
     last_close = F.length(title) - F.locate(")", F.reverse(title)) + 1
     has_both = (F.locate("(", F.reverse(title)) > 0) & (F.locate(")", F.reverse(title)) > 0)
     inner = F.substring(title, last_open + 1, F.greatest(last_close - last_open - 1, F.lit(0)))
-    ok = has_both & (last_close > last_open) & inner.rlike("^[0-9]{4}$")
+    ok = has_both & (last_close > last_open) & inner.rlike(r"^[0-9]{4}\z")
     return F.when(ok, inner.cast("int")).otherwise(F.lit(default))
 
 

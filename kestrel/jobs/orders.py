@@ -14,7 +14,6 @@ from kestrel.streaming import orders as S
 from kestrel.streaming import transport
 
 # Micro-batches the order table is replayed in when it stands in for a live topic.
-REPLAY_FILES = 4
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +30,7 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_topic(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    topic = transport.publish_table(_messages(spark, data_dir), f"{root}/topic", "msg_offset", REPLAY_FILES)
-    return transport.subscribe(spark, topic, ORDER_STREAM)
+    return transport.replay(_messages(spark, data_dir), f"{root}/topic", "msg_offset", ORDER_STREAM)
 
 
 def order_enrichment_stream_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -18,7 +18,6 @@ from kestrel.streaming import sensors as S
 from kestrel.streaming import transport
 
 # Micro-batches the readings table is replayed in when it stands in for a live topic.
-REPLAY_FILES = 4
 STATE_SPLIT = "2025-03-08 00:00:00"
 RETENTION_AS_OF = datetime(2025, 3, 15)
 
@@ -36,8 +35,7 @@ def sensor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream(spark: SparkSession, data_dir: str, root: str) -> str:
     """Replay the readings (in arrival order) through the streaming pipeline into ``root``."""
-    topic = transport.publish_table(_readings(spark, data_dir), f"{root}/topic", "received_at", REPLAY_FILES)
-    stream = transport.subscribe(spark, topic, READINGS_WITH_ARRIVAL)
+    stream = transport.replay(_readings(spark, data_dir), f"{root}/topic", "received_at", READINGS_WITH_ARRIVAL)
     S.run_sensor_pipeline(stream, f"{root}/out", f"{root}/checkpoint", clock="arrival").awaitTermination()
     return f"{root}/out"
 

@@ -62,7 +62,7 @@ def request_allocations(requests: DataFrame, employees: DataFrame, allocations:
     new_rows = decisions.filter("accepted").select(
         "request_id", "employee_id", "manager_id", "equipment_type", "allocation_status", "request_date"
     )
-    table = append_with_ids(allocations, new_rows, ["request_id"])
+    table = append_with_ids(allocations, new_rows, ["request_id"]).select(*allocations.columns)
     rejected = decisions.filter(~F.col("accepted")).withColumn("reason", F.lit("employee is not an active employee"))
     return RequestOutcome(decisions, table, rejected)
 
@@ -215,7 +215,7 @@ def validate_equipment(records: DataFrame) -> DataFrame:
     )
 
     def blank(c: str):
-        return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        return ~F.coalesce(F.col(c).rlike(r"\S"), F.lit(False))
 
     reason = (
         F.when(blank("name"), F.lit("name is missing"))

@@ -23,8 +23,13 @@ def decode_order_payload(payload) -> dict:
     A payload that is not a JSON object, or has a named field of the wrong type,
     gives null in all four fields; an absent field alone is null.
     """
-    p = F.from_json(payload, ORDER_PAYLOAD_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"})
-    ok = p.isNotNull() & p["_bad"].isNull()
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    p = F.from_json(payload, ORDER_PAYLOAD_DDL, strict | {"columnNameOfCorruptRecord": "_bad"})
+    # Text after the object would make it no element of its own, or more than one.
+    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", strict)) == 1
+    stamp = F.try_variant_get(F.try_parse_json(payload), "$.timestamp", "variant")
+    is_text = stamp.isNull() | F.schema_of_variant(stamp).isin("STRING", "VOID")
+    ok = p.isNotNull() & p["_bad"].isNull() & F.coalesce(alone, F.lit(False)) & is_text
     return {
         "order_id": F.when(ok, p["order_id"]),
         "user_id": F.when(ok, p["user_id"]),

@@ -39,20 +39,20 @@ def char_frequency(docs: DataFrame, col: str = "text") -> DataFrame:
     ``(?s).`` matches one whole code point, line breaks included, so characters
     outside the basic plane are counted once, not as two halves.
     """
-    chars = F.regexp_extract_all(F.lower(F.col(col)), F.lit("(?s)."), 0)
+    # Each distinct word is taken apart once and its characters count as often as it occurs.
+    chars = F.regexp_extract_all("word", F.lit("(?s)."), 0)
     return (
-        docs.filter(F.col(col).isNotNull())
-        .select(F.explode(chars).alias("character"))
-        .filter(F.col("character") != " ")
+        word_frequency(docs, col)
+        .select("count", F.explode(chars).alias("character"))
         .groupBy("character")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("count").alias("count"))
     )
 
 
 def text_lines(docs: DataFrame, col: str = "text") -> DataFrame:
     """Lines split at \\n, \\r\\n or \\r; an empty piece after a final break is not a line."""
     pieces = F.split(F.col(col), r"\r\n|\r|\n", -1)
-    ends_with_break = F.col(col).rlike(r"[\r\n]$")
+    ends_with_break = F.col(col).rlike(r"[\r\n]\z")
     kept = F.when(ends_with_break, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     return docs.filter(F.col(col).isNotNull()).select(F.explode(kept).alias("line"))
 

@@ -25,18 +25,19 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, header: b
     """CSV with a declared schema; an unparsable cell becomes null, never an error.
 
     An unquoted empty cell is null and a quoted empty cell (``""``) is empty text,
-    which is how ``write_csv`` tells the two apart.
+    which is how ``write_csv`` tells the two apart. A quoted cell may hold line
+    breaks, so each file is read by one task.
     """
     return (
         spark.read.schema(schema)
-        .options(mode="PERMISSIVE", header=str(header).lower(), nullValue="\u0000", **_KEEP_SPACES)
+        .options(mode="PERMISSIVE", header=str(header).lower(), nullValue="\u0000", multiLine="true", **_KEEP_SPACES)
         .csv(path)
     )
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header row and inferred column types."""
-    return spark.read.options(header="true", inferSchema="true", **_KEEP_SPACES).csv(path)
+    return spark.read.options(header="true", inferSchema="true", multiLine="true", **_KEEP_SPACES).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> None:
