@@ -8,8 +8,8 @@ too far apart are dropped; the others are confirmed on their full shingle sets.
 
 Large groups of copies never turn into all their pairs. Documents with equal sets
 are one node. In each bucket the nodes are compared with a few centres only; what
-that leaves in different components is then compared across components, so that no
-link between components is lost.
+that leaves in different components is then compared across components, the most
+promising pairs first, so that no link between components is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ BANDS, ROWS = 32, 4
 SKETCH_LONGS = 8
 _BITS = 64 * SKETCH_LONGS
 _HASHES = BANDS * ROWS
+_SLOTS = 1 << 22
 _SEEDS = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS = (_SEEDS[:_HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (_SEEDS[_HASHES:] >> np.uint64(32)).astype(np.uint32)
@@ -100,38 +101,61 @@ def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
 
 def max_sketch_distance(threshold: float, deviations: float = 5.0) -> int:
     """Ones in the XOR of two odd sketches that pairs at ``threshold`` hardly ever exceed."""
-    differing = 2 * _HASHES * (1 - threshold) + deviations * 2 * np.sqrt(_HASHES * threshold * (1 - threshold))
-    ones = _BITS * (1 - (1 - 2 / _BITS) ** differing) / 2
-    return int(np.ceil(ones + deviations * np.sqrt(ones) / 2))
+    apart = 2 * _HASHES * (1 - threshold)
+    unlike = (1 - 2 / _BITS) ** apart
+    ones = _BITS * (1 - unlike) / 2
+    # The number of differing values varies, and so does the number of bits they share.
+    spread = np.sqrt(4 * _HASHES * threshold * (1 - threshold) * unlike**2 + _BITS * (1 - unlike**2) / 4 - apart * unlike**2)
+    return int(np.ceil(ones + deviations * spread))
 
 
-def _sketch_distance(a: str, b: str) -> Column:
-    ones = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_LONGS)]
-    return sum(ones[1:], ones[0])
+def _alike(threshold: float, deviations: float = 5.0) -> Column:
+    """Whether sizes (na, nb) and sketches (ka, kb) leave room for a similarity of ``threshold``."""
+    ones = [F.bit_count(F.col("ka")[i].bitwiseXOR(F.col("kb")[i])) for i in range(SKETCH_LONGS)]
+    sizes = F.least("na", "nb") >= threshold * F.greatest("na", "nb") - 1e-6
+    return sizes & (sum(ones[1:], ones[0]) <= max_sketch_distance(threshold, deviations))
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are ``percent`` per cent similar or more."""
+def _slots_of(ids: DataFrame) -> np.ndarray:
+    """One bit for each of ``_SLOTS`` hash values of ``node``, whatever the number of rows."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(_SLOTS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int"))
+    words = ids.groupBy(F.floor(slot / 32).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    out = np.zeros(_SLOTS // 32, np.uint32)
+    for word, bits in words.collect():
+        out[word] = bits
+    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int, path: str) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are ``percent`` per cent similar or more.
+
+    The sets are written to ``path``. A bitmap of fixed size keeps the texts of nearly
+    all other documents from being hashed and shuffled.
+    """
+    spark = documents.sparkSession
+    needed = spark.sparkContext.broadcast(_slots_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
 
     def sets(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(needed.value[batch.column("slot").to_numpy()]))
             for first, end, words, bounds in word_hashes(batch.column("text")):
                 shingles, cuts = distinct_per_row(*shingle_hashes(words, bounds, width))
-                lists = pa.LargeListArray.from_arrays(pa.array(cuts, pa.int64()), pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, end - first), lists.cast(pa.list_(pa.int64()))], ["node", "shingles"]
-                )
+                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(first, end - first), lists], ["node", "shingles"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(needed, F.col("doc_id") == F.col("node"), "left_semi")
-    full = texts.mapInArrow(sets, "node long, shingles array<long>")
+    node = F.col("doc_id").cast("long")
+    texts = documents.where("doc_id IS NOT NULL").select(node.alias("node"), "text", F.pmod(F.xxhash64(node), F.lit(_SLOTS)).alias("slot"))
+    texts.mapInArrow(sets, "node long, shingles array<long>").write.parquet(path)
+    full = spark.read.parquet(path)
     common = F.size(F.array_intersect("sa", "sb"))
     return (
         pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
         .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
-        .where(100 * common >= percent * (F.size("sa") + F.size("sb") - common))
+        .select("a", "b", common.alias("common"), (F.size("sa") + F.size("sb") - common).alias("union"))
+        .where(100 * F.col("common") >= percent * F.col("union"))
         .select("a", "b")
+        .distinct()
     )
 
 
@@ -159,7 +183,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     named = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = named.groupBy("set_high", "set_low").agg(F.min("doc_id").alias("node"))
     nodes = named.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi").select(
-        F.col("doc_id").alias("node"), "bands", "sketch"
+        F.col("doc_id").alias("node"), "n_shingles", "bands", "sketch"
     )
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
 
@@ -173,36 +197,40 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         entries.join(buckets.where("n > 1").select("bucket", F.col("first.centre").alias("centre")), "bucket").select("node", "bucket", "centre"),
         "buckets",
     )
-    sketches = nodes.select("node", "sketch")
+    sketches = nodes.select("node", "n_shingles", "sketch")
 
-    def close(pairs: DataFrame) -> DataFrame:
-        near = (
-            pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("ka")), "a")
-            .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("kb")), "b")
-        )
-        return near.where(_sketch_distance("ka", "kb") <= max_sketch_distance(percent / 100)).select("a", "b")
+    def side(df: DataFrame, name: str, *others: str | Column) -> DataFrame:
+        """The table's columns with ``name`` marking the side of a pair."""
+        return df.select(*others, F.col("node").alias(name), F.col("n_shingles").alias("n" + name), F.col("sketch").alias("k" + name))
 
     to_centres = shared.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    links = stored(_confirmed(stored(close(to_centres), "pairs"), documents, width, percent), "links")
-    joined = connected_components(links, folder + "/joined")
-
-    # Members of one bucket that are still in different components.
-    member = shared.join(joined, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    split = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    open_members = stored(member.join(split, "bucket", "left_semi").join(sketches, "node"), "open")
-    left = open_members.select("bucket", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("sketch").alias("ka"))
-    right = open_members.select("bucket", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("sketch").alias("kb"))
-    across = (
-        left.join(right, "bucket")
-        .where((F.col("ca") < F.col("cb")) & (_sketch_distance("ka", "kb") <= max_sketch_distance(percent / 100)))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(spark.read.parquet(f"{folder}/pairs"), ["a", "b"], "left_anti")
-    )
-    more = stored(_confirmed(stored(across, "pairs-across"), documents, width, percent), "links-across")
+    close = to_centres.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").where(_alike(percent / 100)).select("a", "b").distinct()
+    pairs = stored(close, "pairs")
+    links = stored(_confirmed(pairs, documents, width, percent, f"{folder}/sets"), "links")
+
+    # Members of one bucket that are still in different components: first the pairs whose
+    # sketches promise a link, then, where those joined nothing, all that may have one.
+    tested = pairs
+    for turn, deviations in enumerate((0.0, 5.0)):
+        joined = connected_components(links, f"{folder}/joined-{turn}")
+        member = shared.join(joined, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        split = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+        open_members = stored(member.join(split, "bucket", "left_semi").join(sketches, "node"), f"open-{turn}")
+        left = side(open_members, "a", "bucket", F.col("component").alias("ca"))
+        right = side(open_members, "b", "bucket", F.col("component").alias("cb"))
+        across = (
+            left.join(right, "bucket")
+            .where((F.col("ca") < F.col("cb")) & _alike(percent / 100, deviations))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct()
+            .join(tested, ["a", "b"], "left_anti")
+        )
+        across = stored(across, f"pairs-{turn}")
+        tested = tested.unionByName(across)
+        links = links.unionByName(stored(_confirmed(across, documents, width, percent, f"{folder}/sets-{turn}"), f"links-{turn}"))
 
     same_set = named.join(classes, ["set_high", "set_low"]).where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    repeated = connected_components(links.unionByName(more).unionByName(same_set), folder + "/components")
+    repeated = connected_components(links.unionByName(same_set), folder + "/components")
     own = repeated.select(F.col("node").alias("__node"), "component")
     by_set = classes.join(own, F.col("node") == F.col("__node"), "left").select(
         "set_high", "set_low", F.coalesce("component", "node").alias("component")
