@@ -11,6 +11,7 @@ from kestrel.schemas import ENRICHED_SALES, STORE_FEATURES, STORES, WEEKLY_SALES
 from kestrel.session import run_together, use_utc, work_dir
 from kestrel.sources import files
 from kestrel.sources.tables import read_table
+from kestrel.streaming.retail import write_history
 
 METRIC_TABLES = ("store_metrics", "department_metrics", "weekly_trends", "holiday_comparison")
 
@@ -67,7 +68,7 @@ def retail_batch_job(spark: SparkSession, data_dir: str, out_root: str | None =
             lambda: write_metrics_json(retail.department_metrics(facts), f"{out_root}/metrics", "department_metrics"),
             lambda: write_metrics_json(retail.weekly_trends(facts), f"{out_root}/metrics", "weekly_trends"),
             lambda: write_metrics_json(retail.holiday_comparison(facts), f"{out_root}/metrics", "holiday_comparison"),
-            lambda: files.write_csv(history, f"{out_root}/history", mode="overwrite"),
+            lambda: write_history(history, f"{out_root}/history"),
         )
         retail.top_stores(metrics, 3).show(truncate=False)
     finally:

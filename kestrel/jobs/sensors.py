@@ -137,3 +137,19 @@ SELECT COALESCE(sensor_id, 0) AS sensor_id, COALESCE(reading_ms, 0) AS reading_m
   COALESCE(temperature, 0) AS temperature, COALESCE(humidity, 0) AS humidity
 FROM sensor_readings
 """
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor was silent for over six hours."""
+    return P.sensor_outages(_readings(spark, data_dir))
+
+
+SENSOR_OUTAGES_SQL = """
+WITH r AS (
+  SELECT sensor_id, reading_ms, LAG(reading_ms) OVER (PARTITION BY sensor_id ORDER BY reading_ms) AS before
+  FROM sensor_readings
+  WHERE sensor_id <> 0 AND temperature BETWEEN -40 AND 140 AND humidity BETWEEN 0 AND 80 AND reading_ms IS NOT NULL
+)
+SELECT sensor_id, epoch_ms(before) AS silent_from, epoch_ms(reading_ms) AS silent_until, reading_ms - before AS silent_ms
+FROM r WHERE reading_ms - before > 21600000
+"""

@@ -8,7 +8,9 @@ aggregate with map-side partials. Means are derived only when published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -149,3 +151,26 @@ def with_arrival_hour(readings: DataFrame) -> DataFrame:
             "hour": F.date_format(ts, "HH"),
         }
     )
+
+
+def sensor_outages(readings: DataFrame, min_silence: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Periods longer than ``min_silence`` between neighbouring valid readings of a sensor.
+
+    Readings of one time slot of that length are never further apart than it, so only
+    the first and last of each slot are compared: a busy sensor costs its slots, not its readings.
+    """
+    length = int(min_silence.total_seconds() * 1000)
+    slots = (
+        validate_readings(readings)
+        .where("reading_ms IS NOT NULL")
+        .groupBy("sensor_id", F.floor(F.col("reading_ms") / length).alias("slot"))
+        .agg(F.min("reading_ms").alias("first"), F.max("reading_ms").alias("last"))
+    )
+    before = F.lag("last").over(Window.partitionBy("sensor_id").orderBy("slot"))
+    silent = slots.select("sensor_id", before.alias("from_ms"), F.col("first").alias("until_ms"))
+    return silent.where(F.col("until_ms") - F.col("from_ms") > length).select(
+        "sensor_id",
+        F.timestamp_millis("from_ms").alias("silent_from"),
+        F.timestamp_millis("until_ms").alias("silent_until"),
+        (F.col("until_ms") - F.col("from_ms")).alias("silent_ms"),
+    )

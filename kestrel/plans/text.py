@@ -50,16 +50,20 @@ def char_frequency(docs: DataFrame, col: str = "text") -> DataFrame:
 
 
 def text_lines(docs: DataFrame, col: str = "text") -> DataFrame:
-    """Lines split at \\n, \\r\\n or \\r; an empty piece after a final break is not a line."""
+    """Lines split at \\n, \\r\\n or \\r; an empty piece after a final break is not a line.
+
+    ``text_hash`` and ``line_no`` tell equal lines apart.
+    """
     pieces = F.split(F.col(col), r"\r\n|\r|\n", -1)
     ends_with_break = F.col(col).rlike(r"[\r\n]\z")
     kept = F.when(ends_with_break, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return docs.filter(F.col(col).isNotNull()).select(F.explode(kept).alias("line"))
+    return docs.filter(F.col(col).isNotNull()).select(F.xxhash64(col).alias("text_hash"), F.posexplode(kept).alias("line_no", "line"))
 
 
 def sorted_lines(docs: DataFrame, col: str = "text") -> DataFrame:
     """Every line with its 1-based position in code-point order.
 
-    Spark orders strings by their UTF-8 bytes, which is code-point order.
+    Spark orders strings by their UTF-8 bytes, which is code-point order. Equal lines
+    are ordered by where they come from, so a frequent line is split over tasks.
     """
-    return with_row_number(text_lines(docs, col), ["line"], "position").select("position", "line")
+    return with_row_number(text_lines(docs, col), ["line", "text_hash", "line_no"], "position").select("position", "line")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +88,23 @@ def writer_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring equal ``keys`` together for a partitioned write, but split those that hold too many rows.
+
+    A key with over twice the rows of an average writer task is spread over as many
+    tasks as its share asks for, by a hash of the whole row. Fewer keys than half
+    the tasks can be that large, so their table is safe to broadcast.
+    """
+    tasks = writer_tasks(df.sparkSession)
+    share = max(1.0, df.count() / tasks)
+    named = [F.col(k).alias(f"__hot_{i}") for i, k in enumerate(keys)]
+    hot = df.groupBy(*named).agg(F.ceil(F.count(F.lit(1)) / share).alias("__pieces")).where("__pieces > 2")
+    same = [F.col(k).eqNullSafe(F.col(f"__hot_{i}")) for i, k in enumerate(keys)]
+    piece = F.pmod(F.xxhash64(*df.columns), F.coalesce("__pieces", F.lit(1)))
+    joined = df.join(F.broadcast(hot), reduce(and_, same), "left")
+    return joined.withColumn("__piece", piece).repartition(tasks, *keys, "__piece").select(*df.columns)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin rows over the cluster's cores when the input has fewer partitions.
 

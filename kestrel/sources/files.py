@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.session import writer_tasks
+from kestrel.session import clustered
 
 # Spark's own class name for the Avro file source; works without the short alias.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -67,12 +67,15 @@ def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """Files that each hold a JSON array (a row per element) or a lone object (one row).
 
     Returns one ``record`` column of JSON text per element, for the caller to
-    decode with its own schema, so one mistyped element spoils only itself.
+    decode with its own schema, so one mistyped element spoils only itself. A file
+    that starts an array but does not parse fails the read and is named in the error.
     Each file is one JSON document and is parsed by one task; files run in
     parallel.
     """
     doc = F.trim(F.col("value"))
-    elements = F.when(doc.startswith("["), F.from_json(doc, "array<string>")).otherwise(F.array(doc))
+    broken = F.raise_error(F.concat(F.lit("not a JSON array: "), F.input_file_name())).cast("array<string>")
+    parsed = F.when(F.try_parse_json(doc).isNull(), broken).otherwise(F.from_json(doc, "array<string>"))
+    elements = F.when(doc.startswith("["), parsed).otherwise(F.array(doc))
     return spark.read.text(path, wholetext=True).select(F.explode(elements).alias("record"))
 
 
@@ -88,7 +91,7 @@ def write_parquet(df: DataFrame, path: str, single_file: bool = False, mode: str
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
     """Parquet in ``key=value`` folders, clustered first so each folder gets few files."""
     keys = list(keys)
-    df.repartition(writer_tasks(df.sparkSession), *keys).write.mode(mode).partitionBy(*keys).parquet(path)
+    clustered(df, keys).write.mode(mode).partitionBy(*keys).parquet(path)
 
 
 def read_partition(spark: SparkSession, base: str, schema: StructType | None = None, **keys) -> DataFrame:

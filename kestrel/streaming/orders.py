@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans import orders as O
-from pyspark.sql.types import LongType, StructField, StructType
-
 from kestrel.schemas import ENRICHED_ORDER, WINDOW_TOTAL
 
 
@@ -40,38 +38,21 @@ def read_enriched_orders(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.schema(ENRICHED_ORDER).json(out_path)
 
 
-def run_window_totals(
-    stream: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    width: str = "10 seconds",
-    watermark: str | None = None,
-    available_now: bool = True,
-):
-    """Keep per-window totals current: each trigger writes the windows it changed.
+def run_window_totals(stream: DataFrame, out_path: str, checkpoint: str, width: str = "10 seconds", available_now: bool = True):
+    """Write each micro-batch's own sum per window; returns the started query.
 
-    Without a watermark no message is dropped for arriving late, at the cost of
-    keeping every window in state; a watermark bounds the state and drops data
-    later than it.
+    The query keeps no state, and a message counts however late it arrives.
     """
-    orders = O.decode_orders(stream, keep=())
-    if watermark:
-        orders = orders.withWatermark("order_ts", watermark)
-    totals = O.windowed_amounts(orders, width)
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+    def write_sums(batch: DataFrame, batch_id: int) -> None:
+        O.windowed_amounts(O.decode_orders(batch, keep=()), width).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_updates).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write_sums).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_window_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    """Latest total of every window: the value from the last batch that changed it."""
-    schema = StructType(list(WINDOW_TOTAL.fields) + [StructField("batch_id", LongType())])
-    updates = spark.read.schema(schema).parquet(out_path)
-    return updates.groupBy("window_start").agg(
-        F.max_by("window_end", "batch_id").alias("window_end"),
-        F.max_by("total_amount", "batch_id").alias("total_amount"),
-    )
+    """Total of every window over all micro-batches."""
+    sums = spark.read.schema(WINDOW_TOTAL).parquet(out_path)
+    return sums.groupBy("window_start", "window_end").agg(F.sum("total_amount").alias("total_amount"))

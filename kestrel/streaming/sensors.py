@@ -30,6 +30,7 @@ from kestrel.schemas import SENSOR_STATISTICS
 from kestrel.session import run_together
 from kestrel.sources import lake
 
+HOUR_LABEL = "%Y-%m-%d-%H"
 ARCHIVE_SCHEMA = StructType([StructField("value", BinaryType())])
 STATS_BINARY_TARGET = StructType(
     [StructField("sensor_id", IntegerType())]
@@ -135,7 +136,9 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, clock: str = "proc
         return
     valid = P.validate_readings(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ran_at = _batch_time(batch, clock)
+        # A batch stopped halfway and run again later stays in the hour of its first attempt.
+        hour_label = lake.first_label(spark, state_root, batch_id, _batch_time(batch, clock).astimezone(timezone.utc).strftime(HOUR_LABEL))
+        ran_at = datetime.strptime(hour_label, HOUR_LABEL).replace(tzinfo=timezone.utc)
         readings = valid.select("sensor_id", "reading_ms", "temperature", "humidity")
         # Encode each reading once (rows spread evenly over the tasks) and store the
         # same binary records in both archives; only the event-hour archive needs
@@ -155,7 +158,6 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, clock: str = "proc
             partials = P.merge_partials(lake.read_version(spark, state_root, last, "partials", partials_schema()), partials)
         lake.write_version({"partials": partials}, state_root, batch_id)
         stats = P.finalize_statistics(lake.read_version(spark, state_root, batch_id, "partials", partials_schema()))
-        hour_label = ran_at.astimezone(timezone.utc).strftime("%Y-%m-%d-%H")
         publish_snapshot(stats, root, hour_label, batch_id)
         lake.commit_version(spark, state_root, batch_id, hour_label)
     finally:

@@ -22,6 +22,7 @@ CASES = [
     (retail_stream.retail_stream_job, retail_stream.RETAIL_STREAM_SQL),
     (retail_stream.stream_department_metrics, retail_stream.STREAM_DEPARTMENT_METRICS_SQL),
     (retail_stream.stream_holiday_comparison, retail_stream.STREAM_HOLIDAY_COMPARISON_SQL),
+    (retail_stream.retail_continuation_job, retail_stream.CONTINUED_HISTORY_SQL),
     (movies.ratings_by_user_job, movies.RATINGS_BY_USER_SQL),
     (movies.movie_duplicate_audit, movies.MOVIE_DUPLICATE_AUDIT_SQL),
     (movies.ratings_by_year_job, movies.RATINGS_BY_YEAR_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (sensors.latest_sensor_snapshot, sensors.VALID_SENSOR_STATISTICS_SQL),
     (sensors.sensor_event_hour_archive, sensors.SENSOR_EVENT_HOUR_ARCHIVE_SQL),
     (sensors.sensor_retention, sensors.SENSOR_RETENTION_SQL),
+    (sensors.sensor_outages, sensors.SENSOR_OUTAGES_SQL),
     (equipment.match_equipment, equipment.MATCH_EQUIPMENT_SQL),
     (equipment.overdue_allocations, equipment.OVERDUE_ALLOCATIONS_SQL),
     (equipment.allocations_of_active, equipment.ALLOCATIONS_OF_ACTIVE_SQL),
