@@ -60,7 +60,7 @@ def test_broken_json_array_fails_the_read(spark):
     for name, text in {"a": '[{"x": 1}, {"x": "2"}]', "b": '{"x": 3}', "c": "[]"}.items():
         with open(f"{folder}/{name}.json", "w") as f:
             f.write(text)
-    assert sorted(r.record for r in files.read_json_documents(spark, folder).collect()) == ['{"x":"2"}', '{"x":1}', '{"x": 3}']
+    assert sorted(r.record for r in files.read_json_documents(spark, folder).collect()) == ['{"x": 3}', '{"x":"2"}', '{"x":1}']
     with open(f"{folder}/d.json", "w") as f:
         f.write('[{"x": 4}, {"x"')
     with pytest.raises(Exception, match="not a JSON array"):
