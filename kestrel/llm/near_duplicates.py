@@ -8,8 +8,9 @@ too far apart are dropped; the others are confirmed on their full shingle sets.
 
 Large groups of copies never turn into all their pairs. Documents with equal sets
 are one node. In each bucket the nodes are compared with a few centres only; what
-that leaves in different components is then compared across components, the most
-promising pairs first, so that no link between components is lost.
+that leaves in different components is then compared across components. There an odd
+sketch of the whole sets, whose XOR never has more ones than the sets have differences,
+rules out nearly all pairs just below the threshold, and no pair above it.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ BANDS, ROWS = 32, 4
 SKETCH_LONGS = 8
 _BITS = 64 * SKETCH_LONGS
 _HASHES = BANDS * ROWS
+_SET_BITS = 1024
 _SLOTS = 1 << 22
 _SEEDS = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS = (_SEEDS[:_HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (_SEEDS[_HASHES:] >> np.uint64(32)).astype(np.uint32)
-SKETCHES = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, sketch array<long>"
+SKETCHES = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, sketch array<long>, set_sketch array<long>"
 
 
 def _min_hashes(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -61,6 +63,16 @@ def _odd_sketches(minima: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(sets, SKETCH_LONGS)
 
 
+def _set_sketches(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each shingle of a non-empty set, which is sorted and begins at its start, flips one of ``_SET_BITS`` bits."""
+    sets = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(shingles))))
+    bits = sets * _SET_BITS + (shingles >> np.uint64(64 - _SET_BITS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bits, prepend=-1))
+    odd = bits[first[np.diff(np.append(first, len(bits))) % 2 == 1]]
+    octets = np.bincount(odd >> 3, weights=1 << (odd & 7), minlength=len(starts) * _SET_BITS // 8)
+    return octets.astype(np.uint8).view(np.int64).reshape(len(starts), _SET_BITS // 64)
+
+
 def _lists(rows: np.ndarray, filled: np.ndarray) -> pa.Array:
     """One list for each row of the batch; rows that are not filled get an empty one."""
     sizes = np.where(filled, rows.shape[1], 0)
@@ -68,7 +80,7 @@ def _lists(rows: np.ndarray, filled: np.ndarray) -> pa.Array:
 
 
 def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
-    """Each document's shingle count, the identity of its set, its bucket keys and its odd sketch."""
+    """Each document's shingle count, the identity of its set, its bucket keys and its odd sketches."""
 
     def sketch(batches):
         for batch in batches:
@@ -92,8 +104,9 @@ def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
                         pa.array(identity[1].view(np.int64)),
                         _lists(np.ascontiguousarray(_band_keys(minima)), filled),
                         _lists(_odd_sketches(minima), filled),
+                        _lists(_set_sketches(shingles, starts), filled),
                     ],
-                    ["doc_id", "n_shingles", "set_high", "set_low", "bands", "sketch"],
+                    ["doc_id", "n_shingles", "set_high", "set_low", "bands", "sketch", "set_sketch"],
                 )
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sketch, SKETCHES)
@@ -109,11 +122,29 @@ def max_sketch_distance(threshold: float, deviations: float = 5.0) -> int:
     return int(np.ceil(ones + deviations * spread))
 
 
-def _alike(threshold: float, deviations: float = 5.0) -> Column:
+def _ones_apart(a: str, b: str, longs: int) -> Column:
+    ones = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(longs)]
+    return sum(ones[1:], ones[0])
+
+
+def _alike(threshold: float) -> Column:
     """Whether sizes (na, nb) and sketches (ka, kb) leave room for a similarity of ``threshold``."""
-    ones = [F.bit_count(F.col("ka")[i].bitwiseXOR(F.col("kb")[i])) for i in range(SKETCH_LONGS)]
     sizes = F.least("na", "nb") >= threshold * F.greatest("na", "nb") - 1e-6
-    return sizes & (sum(ones[1:], ones[0]) <= max_sketch_distance(threshold, deviations))
+    return sizes & (_ones_apart("ka", "kb", SKETCH_LONGS) <= max_sketch_distance(threshold))
+
+
+def _sets_alike(threshold: float, deviations: float = 6.0) -> Column:
+    """Whether sizes (na, nb) and sketches of whole sets (wa, wb) leave room for a similarity of ``threshold``.
+
+    Sets that similar have at most ``differences`` shingles in one of them only, and no
+    more ones in the XOR. Large sets flip many bits twice and have fewer ones, by a
+    number that hardly ever varies by more than ``deviations``.
+    """
+    differences = (F.col("na") + F.col("nb")) * ((1 - threshold) / (1 + threshold))
+    unlike = F.exp(differences * float(np.log(1 - 2 / _SET_BITS)))
+    variance = _SET_BITS * (1 - unlike * unlike) / 4 - differences * unlike * unlike
+    expected = _SET_BITS * (1 - unlike) / 2 + deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + 1
+    return _ones_apart("wa", "wb", _SET_BITS // 64) <= F.least(differences + 1e-6, expected)
 
 
 def _slots_of(ids: DataFrame) -> np.ndarray:
@@ -183,7 +214,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     named = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = named.groupBy("set_high", "set_low").agg(F.min("doc_id").alias("node"))
     nodes = named.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi").select(
-        F.col("doc_id").alias("node"), "n_shingles", "bands", "sketch"
+        F.col("doc_id").alias("node"), "n_shingles", "bands", "sketch", "set_sketch"
     )
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
 
@@ -208,26 +239,23 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     pairs = stored(close, "pairs")
     links = stored(_confirmed(pairs, documents, width, percent, f"{folder}/sets"), "links")
 
-    # Members of one bucket that are still in different components: first the pairs whose
-    # sketches promise a link, then, where those joined nothing, all that may have one.
-    tested = pairs
-    for turn, deviations in enumerate((0.0, 5.0)):
-        joined = connected_components(links, f"{folder}/joined-{turn}")
-        member = shared.join(joined, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        split = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-        open_members = stored(member.join(split, "bucket", "left_semi").join(sketches, "node"), f"open-{turn}")
-        left = side(open_members, "a", "bucket", F.col("component").alias("ca"))
-        right = side(open_members, "b", "bucket", F.col("component").alias("cb"))
-        across = (
-            left.join(right, "bucket")
-            .where((F.col("ca") < F.col("cb")) & _alike(percent / 100, deviations))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-            .join(tested, ["a", "b"], "left_anti")
-        )
-        across = stored(across, f"pairs-{turn}")
-        tested = tested.unionByName(across)
-        links = links.unionByName(stored(_confirmed(across, documents, width, percent, f"{folder}/sets-{turn}"), f"links-{turn}"))
+    # Members of one bucket that are still in different components.
+    joined = connected_components(links, f"{folder}/joined")
+    member = shared.join(joined, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    split = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    whole = nodes.select("node", "n_shingles", "sketch", "set_sketch")
+    open_members = stored(member.join(split, "bucket", "left_semi").join(whole, "node"), "open")
+    left = side(open_members, "a", "bucket", F.col("component").alias("ca"), F.col("set_sketch").alias("wa"))
+    right = side(open_members, "b", "bucket", F.col("component").alias("cb"), F.col("set_sketch").alias("wb"))
+    across = (
+        left.join(right, "bucket")
+        .where((F.col("ca") < F.col("cb")) & _alike(percent / 100) & _sets_alike(percent / 100))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+        .join(pairs, ["a", "b"], "left_anti")
+    )
+    across = stored(across, "pairs-across")
+    links = links.unionByName(stored(_confirmed(across, documents, width, percent, f"{folder}/sets-across"), "links-across"))
 
     same_set = named.join(classes, ["set_high", "set_low"]).where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     repeated = connected_components(links.unionByName(same_set), folder + "/components")
