@@ -237,6 +237,7 @@ def allocation_notifications(
     returns: DataFrame | None = None,
     closed: DataFrame | None = None,
     overdue: DataFrame | None = None,
+    allocations: DataFrame | None = None,
 ) -> DataFrame:
     """One notification row per allocation change, addressed by receiver.
 
@@ -244,16 +245,35 @@ def allocation_notifications(
     EQUIPMENT_ALLOCATED, EQUIPMENT_RETURNED (working returns only) and
     MAINTENANCE_SERVICE_UPDATE. MAINTENANCE: MAINTENANCE_REQUEST for returns needing
     repair. EMPLOYEE: OVERDUE_NOTIFICATION and ALLOCATION_STATUS_UPDATE.
+
+    ``employee_id``, ``ticket_id``, ``purpose`` and ``day`` (of the request, due date,
+    return or service) are filled where the change has them; ``allocations`` tells
+    which employee an approval or a match is for.
     """
     parts = []
+    employee_of = None
+    if allocations is not None:
+        employee_of = allocations.groupBy("id").agg(F.min("employee_id").alias("employee_id"))
+
+    def with_employee(df):
+        if "employee_id" in df.columns:
+            return df
+        return df.withColumn("employee_id", F.lit(None)) if employee_of is None else df.join(employee_of, "id", "left")
+
+    def note(df, receiver, kind, alloc, item, day, text, *args):
+        def known(name, kind):
+            return (F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name)
 
-    def note(df, receiver, kind, alloc, item, text, *args):
         parts.append(
             df.select(
                 F.lit(receiver).alias("receiver"),
                 F.lit(kind).alias("message_type"),
                 alloc.cast("long").alias("allocation_id"),
                 item.cast("long").alias("equipment_id"),
+                known("employee_id", "long"),
+                known("ticket_id", "long"),
+                known("purpose", "string"),
+                day.cast("date").alias("day"),
                 F.format_string(text, *args).alias("message"),
             )
         )
@@ -261,32 +281,35 @@ def allocation_notifications(
     none = F.lit(None)
     if requested is not None:
         pending = requested.filter(F.col("allocation_status") == APPROVAL_PENDING)
-        note(pending, "MANAGER", "ALLOCATION_REQUEST", F.col("request_id"), none,
+        note(pending, "MANAGER", "ALLOCATION_REQUEST", F.col("request_id"), none, F.col("request_date"),
              "Employee %s requests a %s (request %s, %s)", F.col("employee_id"), F.col("equipment_type"),
              F.col("request_id"), F.date_format("request_date", "yyyy-MM-dd"))
     if approvals is not None:
-        applied = approvals.filter("decision_applied")
-        note(applied, "EMPLOYEE", "ALLOCATION_STATUS_UPDATE", F.col("id"), none,
-             "Allocation %s is now %s", F.col("id"), F.col("allocation_status"))
+        applied = with_employee(approvals.filter("decision_applied"))
+        note(applied, "EMPLOYEE", "ALLOCATION_STATUS_UPDATE", F.col("id"), none, none,
+             "Employee %s: allocation %s is now %s", F.col("employee_id"), F.col("id"), F.col("allocation_status"))
     if matches is not None:
+        matches = with_employee(matches)
         got = matches.filter(F.col("allocation_status") == ALLOCATED)
-        note(got, "INVENTORY", "EQUIPMENT_ALLOCATED", F.col("id"), F.col("equipment_id"),
-             "Item %s allocated to allocation %s until %s", F.col("equipment_id"), F.col("id"),
+        note(got, "INVENTORY", "EQUIPMENT_ALLOCATED", F.col("id"), F.col("equipment_id"), F.col("expected_return_date"),
+             "Item %s allocated to employee %s (allocation %s) until %s", F.col("equipment_id"), F.col("employee_id"), F.col("id"),
              F.date_format("expected_return_date", "yyyy-MM-dd"))
-        note(matches, "EMPLOYEE", "ALLOCATION_STATUS_UPDATE", F.col("id"), F.col("equipment_id"),
-             "Allocation %s is now %s", F.col("id"), F.col("allocation_status"))
+        note(matches, "EMPLOYEE", "ALLOCATION_STATUS_UPDATE", F.col("id"), F.col("equipment_id"), F.col("expected_return_date"),
+             "Employee %s: allocation %s is now %s", F.col("employee_id"), F.col("id"), F.col("allocation_status"))
     if returns is not None:
-        note(returns.filter(~F.col("needs_repair")), "INVENTORY", "EQUIPMENT_RETURNED", F.col("id"), F.col("equipment_id"),
+        note(returns.filter(~F.col("needs_repair")), "INVENTORY", "EQUIPMENT_RETURNED", F.col("id"), F.col("equipment_id"), F.col("return_date"),
              "Item %s returned from allocation %s on %s", F.col("equipment_id"), F.col("id"),
              F.date_format("return_date", "yyyy-MM-dd"))
-        note(returns.filter("needs_repair"), "MAINTENANCE", "MAINTENANCE_REQUEST", F.col("id"), F.col("equipment_id"),
-             "Item %s from allocation %s needs repair", F.col("equipment_id"), F.col("id"))
+        note(returns.filter("needs_repair"), "MAINTENANCE", "MAINTENANCE_REQUEST", F.col("id"), F.col("equipment_id"), F.col("return_date"),
+             "Item %s from allocation %s needs repair, reported on %s", F.col("equipment_id"), F.col("id"),
+             F.date_format("return_date", "yyyy-MM-dd"))
     if closed is not None:
-        note(closed, "INVENTORY", "MAINTENANCE_SERVICE_UPDATE", none, F.col("equipment_id"),
-             "Item %s serviced on %s: %s", F.col("equipment_id"), F.date_format("service_completed_on", "yyyy-MM-dd"),
-             F.col("status"))
+        serviced = closed.withColumnRenamed("id", "ticket_id")
+        note(serviced, "INVENTORY", "MAINTENANCE_SERVICE_UPDATE", none, F.col("equipment_id"), F.col("service_completed_on"),
+             "Item %s serviced on %s (ticket %s): %s", F.col("equipment_id"), F.date_format("service_completed_on", "yyyy-MM-dd"),
+             F.col("ticket_id"), F.col("status"))
     if overdue is not None:
-        note(overdue, "EMPLOYEE", "OVERDUE_NOTIFICATION", F.col("id"), F.col("equipment_id"),
+        note(overdue, "EMPLOYEE", "OVERDUE_NOTIFICATION", F.col("id"), F.col("equipment_id"), F.col("expected_return_date"),
              "Employee %s: allocation %s was due on %s", F.col("employee_id"), F.col("id"),
              F.date_format("expected_return_date", "yyyy-MM-dd"))
     out = parts[0]

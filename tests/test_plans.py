@@ -386,3 +386,43 @@ def test_allocation_notifications_route_each_change(spark):
         ("MAINTENANCE", "MAINTENANCE_REQUEST", 4),
         ("MANAGER", "ALLOCATION_REQUEST", 1),
     ]
+
+
+def test_notifications_name_employee_purpose_day_and_ticket(spark):
+    allocations = spark.createDataFrame([(1, 10), (2, 11)], "id long, employee_id long")
+    requested = spark.createDataFrame(
+        [(1, 10, "LAPTOP", dt.date(2024, 1, 1), "APPROVAL_PENDING", "travel")],
+        "request_id long, employee_id long, equipment_type string, request_date date, allocation_status string, purpose string",
+    )
+    approvals = spark.createDataFrame([(2, "REQUESTED", True), (1, "REJECTED", False)], "id long, allocation_status string, decision_applied boolean")
+    closed = spark.createDataFrame([(7, 30, "WORKING", dt.date(2025, 1, 15))], "id long, equipment_id long, status string, service_completed_on date")
+    notes = E.allocation_notifications(requested=requested, approvals=approvals, closed=closed, allocations=allocations)
+    got = {r.message_type: (r.employee_id, r.ticket_id, r.purpose, r.day) for r in notes.collect()}
+    assert got == {
+        "ALLOCATION_REQUEST": (10, None, "travel", dt.date(2024, 1, 1)),
+        "ALLOCATION_STATUS_UPDATE": (11, None, None, None),
+        "MAINTENANCE_SERVICE_UPDATE": (None, 7, None, dt.date(2025, 1, 15)),
+    }
+
+
+def test_every_notification_log_and_dead_letters(spark):
+    from kestrel.plans.messages import NOTIFICATION_LOGS, route_notifications
+
+    rows = [(topic, receiver, "NOTE", f"for {receiver}") for topic, receiver, _ in NOTIFICATION_LOGS]
+    unknown = [("event-management", "EMPLOYEE", "NOTE", "a"), (None, "MANAGER", "NOTE", "b"), ("equipment-allocation", None, "NOTE", "c")]
+    notes = spark.createDataFrame(rows + unknown, "topic string, receiver string, message_type string, message string")
+    delivered, dead = route_notifications(spark, notes)
+    assert {(r.topic, r.receiver, r.log) for r in delivered.collect()} == set(NOTIFICATION_LOGS)
+    assert {r.text for r in delivered.where("log = 'event-catering'").collect()} == {"NOTE :: for CATERING"}
+    assert sorted(r.message for r in dead.collect()) == ["a", "b", "c"]
+
+
+def test_sales_messages_keep_nulls_apart_from_zeros(spark):
+    from kestrel.schemas import SALES_UPDATE
+    from kestrel.streaming import retail as S
+
+    rows = [(1, None, 3, 4, "2024-12-20T14:05:00", 12.5, "TRUE"), (2, None, 0, 0, "", 0.0, ""), (3, None, None, None, None, None, None)]
+    messages = S.encode_sales_updates(spark.createDataFrame(rows, SALES_UPDATE))
+    assert sorted(map(tuple, S.decode_sales_updates(messages).collect()), key=str) == sorted((r[2:] for r in rows), key=str)
+    broken = spark.createDataFrame([(4, bytearray(b"\x0a\xff")), (5, None)], S.SALES_MESSAGE)
+    assert [tuple(r) for r in S.decode_sales_updates(broken).collect()] == [(None,) * 5] * 2
