@@ -23,8 +23,8 @@ from kestrel.llm.running import with_total_before
 from kestrel.session import shared_root
 
 TOKEN_ROWS = "doc_id long, n_tokens long, ids array<int>"
-_BATCH_BYTES = 4 << 20
-_KNOWN_PIECES = 600_000
+_BATCH_BYTES = 2 << 20
+_KNOWN_PIECES = 400_000
 # Where the byte-level pattern always starts a new word: before a space or a line break
 # that stands alone between visible characters, after such a line break, and between a
 # letter or digit and a full stop or comma. Matches share their ends, hence two passes for spaces.
@@ -90,7 +90,7 @@ class _Encoder:
             breaks = np.flatnonzero(ids == self.line_break[0])
             sizes.append(np.diff(np.concatenate([[-1], breaks, [len(ids)]])) - 1)
             new.append(np.delete(ids, breaks))
-        alone = self._ids(other)
+        alone = [ids for start in range(0, len(other), 5_000) for ids in self._ids(other[start : start + 5_000])]
         sizes.append(np.array([len(i) for i in alone], np.int64))
         self.places.update(zip([*plain, *other], range(len(self.places), len(self.places) + len(pieces))))
         self.ids = np.concatenate([self.ids, *new, *alone])
