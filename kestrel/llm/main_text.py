@@ -44,6 +44,26 @@ LABELLED_BLOCKS = (
     (6, 0.0, 3, 1.0, 60, 0.0, 0, 1), (8, 0.0, 55, 0.0, 48, 0.0, 0, 1), (120, 0.05, 2, 1.0, 3, 1.0, 0, 1),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0), (5, 1.0, 60, 0.0, 5, 1.0, 0, 0), (6, 0.0, 2, 1.0, 3, 1.0, 0, 0),
     (30, 0.8, 4, 1.0, 25, 0.7, 0, 0), (4, 0.0, 3, 0.5, 5, 0.0, 0, 0), (7, 0.0, 5, 0.0, 0, 0.0, 0, 0),
+    # Articles in short paragraphs on pages that mark no article, from the heading to the last line.
+    (6, 0.0, 1, 1.0, 18, 0.0, 0, 1), (18, 0.0, 6, 0.0, 24, 0.0, 0, 1), (24, 0.0, 18, 0.0, 12, 0.0, 0, 1),
+    (12, 0.0, 24, 0.0, 30, 0.0, 0, 1), (30, 0.1, 12, 0.0, 15, 0.0, 0, 1), (15, 0.0, 30, 0.1, 5, 0.0, 0, 1),
+    (5, 0.0, 15, 0.0, 20, 0.0, 0, 1), (20, 0.2, 5, 0.0, 11, 0.0, 0, 1), (11, 0.0, 20, 0.2, 3, 1.0, 0, 1),
+    (38, 0.0, 14, 0.0, 0, 0.0, 0, 1), (16, 0.0, 4, 0.0, 4, 0.0, 0, 1), (4, 0.0, 16, 0.0, 13, 0.0, 0, 1),
+    (13, 0.0, 4, 0.0, 2, 1.0, 0, 1), (3, 0.0, 22, 0.0, 4, 0.0, 0, 1), (4, 0.0, 3, 0.0, 17, 0.0, 0, 1),
+    (3, 0.0, 2, 0.0, 4, 0.0, 0, 0), (2, 0.0, 1, 1.0, 2, 0.0, 0, 0), (14, 0.9, 20, 0.0, 12, 0.8, 0, 0),
+    (40, 1.0, 12, 0.0, 45, 1.0, 0, 0), (60, 0.9, 25, 0.0, 5, 0.0, 0, 0), (3, 1.0, 18, 0.0, 40, 0.0, 0, 0),
+    (40, 0.0, 5, 0.0, 0, 0.0, 0, 1), (25, 0.0, 4, 0.0, 1, 1.0, 0, 1), (12, 0.0, 8, 0.0, 0, 0.0, 0, 1),
+    (10, 0.0, 2, 0.0, 3, 0.0, 0, 1), (14, 0.0, 0, 0.0, 0, 0.0, 0, 1), (19, 0.3, 3, 1.0, 1, 1.0, 0, 1),
+    (5, 0.0, 20, 0.0, 0, 0.0, 0, 1), (6, 0.0, 14, 0.0, 2, 1.0, 0, 1), (4, 0.0, 11, 0.0, 6, 0.0, 0, 1),
+    # The same short blocks are text inside an article.
+    (3, 0.0, 2, 0.0, 4, 0.0, 1, 1), (2, 0.0, 1, 1.0, 2, 0.0, 1, 1), (4, 0.0, 3, 0.5, 5, 0.0, 1, 1),
+    (7, 0.0, 5, 0.0, 0, 0.0, 1, 1), (6, 0.0, 2, 1.0, 3, 1.0, 1, 1), (1, 0.0, 5, 0.0, 0, 0.0, 1, 1),
+    (5, 0.0, 3, 0.0, 1, 0.0, 1, 1), (3, 0.0, 8, 0.0, 5, 0.0, 1, 1), (1, 0.0, 1, 0.0, 1, 0.0, 1, 1),
+    # Long comments, adverts, side columns and legal notes before short blocks.
+    (55, 0.0, 3, 0.0, 4, 0.0, -1, 0), (90, 0.0, 4, 0.5, 3, 0.0, -1, 0), (48, 0.0, 60, 0.0, 2, 1.0, -1, 0),
+    (130, 0.0, 2, 1.0, 6, 0.0, -1, 0), (70, 0.05, 20, 0.0, 0, 0.0, -1, 0), (45, 0.1, 5, 0.0, 20, 0.0, -1, 0),
+    (200, 0.0, 30, 0.0, 12, 0.0, -1, 0), (65, 0.0, 3, 1.0, 30, 0.0, -1, 0), (110, 0.02, 45, 0.0, 0, 0.0, -1, 0),
+    (50, 0.0, 80, 0.0, 8, 0.0, -1, 0), (22, 0.0, 3, 0.0, 48, 0.0, -1, 0), (15, 0.0, 12, 0.0, 18, 0.0, -1, 0),
 )
 
 
@@ -64,7 +84,7 @@ def _grow(rows: np.ndarray, depth: int) -> float | tuple:
     return feature, float(threshold), _grow(rows[low], depth - 1), _grow(rows[~low], depth - 1)
 
 
-def train_tree(labelled=LABELLED_BLOCKS, depth: int = 5) -> float | tuple:
+def train_tree(labelled=LABELLED_BLOCKS, depth: int = 6) -> float | tuple:
     """Fit the tree to rows of seven features and a label."""
     return _grow(np.array(labelled, dtype=float), depth)
 
