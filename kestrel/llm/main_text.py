@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,19 @@ SILENT = frozenset("script style noscript template svg math head title textarea
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
 ASIDE = frozenset(["nav", "footer", "aside", "form", "menu", "dialog"])
-# Names in class, id or role that mark a part beside the article.
-_BESIDE = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu\w*|breadcrumbs?|side-?bar\w*|"""
-    r"""footer|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus|complementary|contentinfo)\b""",
-    re.IGNORECASE,
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+# Names in class, id or role that mark a part beside the article. Only whole names count: "comments",
+# "cookie-notice" and "post-comments" do, "no-comments" and "has-sidebar" describe the page around them.
+_PART = (
+    r"(?:ads?|advert[a-z]*|banner|promo[a-z]*|sponsor[a-z]*|nav[a-z]*|menu[a-z]*|breadcrumbs?|side-?bar[a-z]*|footer|cookies?|consent|"
+    r"notices?|alert|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus|complementary|contentinfo)"
 )
+_OWNER = r"(?:site|page|main|top|bottom|primary|secondary|post|entry|article|blog|user)"
+_SHAPE = (
+    r"(?:area|block|body|box|list|items?|wrap|wrapper|container|inner|widgets?|panel|section|bar|buttons?|links?|posts?|stories|articles|"
+    r"text|message|form|slot|unit|label|top|bottom|[0-9]+)"
+)
+_BESIDE = re.compile(rf"(?:{_OWNER}[-_]+)*{_PART}(?:[-_]+(?:{_PART}|{_SHAPE}))*", re.IGNORECASE)
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL)
 _CUT_OFF = re.compile(r"<(?:[A-Za-z/!?][^<>]*)?$")
 
@@ -96,11 +104,27 @@ def _is_main(tree: float | tuple, features: tuple) -> bool:
     return tree >= 0.5
 
 
+def _named_beside(attributes: str) -> bool:
+    """Whether a class, id or role among a tag's attributes names a part beside the article."""
+    return any(
+        _BESIDE.fullmatch(name)
+        for key, *values in _ATTRIBUTE.findall(attributes)
+        if key.lower() in ("class", "id", "role")
+        for name in "".join(values).split()
+    )
+
+
 def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
-    """Blocks of a page in order: text, words, share of linked words, and part of the page as in ``LABELLED_BLOCKS``."""
+    """Blocks of a page in order: text, words, share of linked words, and part of the page as in ``LABELLED_BLOCKS``.
+
+    An article inside elements that are named as beside it counts as article, unless
+    the page has another one inside fewer of them: then it is a comment or a teaser.
+    """
     blocks, pieces = [], []
-    # Open elements: name, part of the page inside, whether their text is shown.
-    stack: list[tuple[str, int, bool]] = [("", 0, True)]
+    # For each block, the number of elements around it that are beside the article.
+    depths = []
+    # Open elements: name, part of the page inside, whether their text is shown, and that number.
+    stack: list[tuple[str, int, bool, float]] = [("", 0, True, 0)]
     in_link = 0
 
     def end_block():
@@ -108,6 +132,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
         if words:
             linked = sum(len(unescape(p).split()) for p, link in pieces if link)
             blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), stack[-1][1]))
+            depths.append(stack[-1][3])
         pieces.clear()
 
     at = 0
@@ -138,16 +163,20 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
                 while stack.pop()[0] != name:
                     pass
         elif name not in VOID and name != "p" and not token[3].endswith("/"):
-            part, shown = stack[-1][1], stack[-1][2] and name not in SILENT
-            if name in ASIDE or (name == "header" and part != 1) or (name not in ("body", "html") and _BESIDE.search(token[3])):
-                part = -1
-            elif name in ARTICLE and part != -1:
-                part = 1
-            stack.append((name, part, shown))
+            _, part, shown, depth = stack[-1]
+            if name in ARTICLE:
+                if part != -1 or (depth < inf and not _named_beside(token[3])):
+                    part = 1
+            elif name in ASIDE or (name == "header" and part != 1):
+                part, depth = -1, inf
+            elif name not in ("body", "html") and _named_beside(token[3]):
+                part, depth = -1, depth + 1
+            stack.append((name, part, shown and name not in SILENT, depth))
     if stack[-1][2]:
         pieces.append((html[at:], in_link > 0))
     end_block()
-    return blocks
+    least = min((depth for (*_, part), depth in zip(blocks, depths) if part == 1), default=0)
+    return [(*block, -1 if part == 1 and depth > least else part) for (*block, part), depth in zip(blocks, depths)]
 
 
 def main_text(html: str | None, tree: float | tuple) -> str:
