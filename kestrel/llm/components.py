@@ -40,7 +40,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         edges.write.parquet(f"{folder}/{step}")
         edges = spark.read.parquet(f"{folder}/{step}")
         # A star's links all start at a node that no link ends at.
-        state = edges.agg(F.count(F.lit(1)), F.sum("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.col("a").cast("decimal(38,0)")), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(
                 edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()

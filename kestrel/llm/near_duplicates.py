@@ -269,6 +269,16 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
 
 def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents kept by :func:`near_duplicate_groups`, one row for each, with all their columns."""
-    kept = near_duplicate_groups(documents, width, percent).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, with all its columns: the one of the smallest doc_id.
+
+    Rows are told apart by doc_id and text together. Different texts without a doc_id,
+    or with the same one, are documents of their own, and those that have a doc_id are
+    preferred. Of rows that agree in both, one stays.
+    """
+    keyed = documents.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("__key").alias("doc_id"), "text"), width, percent)
+    component = groups.groupBy(F.col("doc_id").alias("__key")).agg(F.min("component_id").alias("component"))
+    ids = keyed.groupBy("__key").agg(F.min("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "__key"))
+    kept = component.join(ids, "__key").groupBy("component").agg(first.alias("first")).select(F.col("first.__key").alias("__key"))
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(*documents.columns)
