@@ -21,13 +21,15 @@ KNOWN = (
 )
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-# Character classes of candidates and the bits per character from which a window is random.
-# Strings without both letters and digits belong to neither: they are words or numbers.
-CLASSES = ((r"^[0-9A-Fa-f]+$", 2.8), (r"^[A-Za-z0-9+/_=-]+$", 3.6))
+# Character classes of candidates and the bits per character from which a window is random; the first that
+# matches counts. Strings without letters belong to none: they are numbers.
+CLASSES = ((r"^(?=.*[0-9])[0-9A-Fa-f]+$", 2.8), (r"^[A-Za-z+/_=-]+$", 3.7), (r"^[A-Za-z0-9+/_=-]+$", 3.6))
+# A word in one case, or several written as one with capitals between them.
+_WORD = r"([A-Z]?[a-z]{1,19}|[A-Z]{1,19}|[a-z]{0,19}([A-Z][a-z]{2,19})+|[0-9]+)"
 # UUIDs, and words or numbers joined by dashes, underscores or slashes.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[-_/=+]*([A-Za-z]+|[0-9]+)([-_/=+]+([A-Za-z]+|[0-9]+))*[-_/=+]*$",
+    rf"^[-_/=+]*{_WORD}([-_/=+]+{_WORD})*[-_/=+]*$",
 )
 _FIRST, _LAST = ord("+"), ord("z")
 
@@ -104,12 +106,12 @@ def find_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> Data
 
     def random(m: Column) -> Column:
         value = m["value"]
-        mixed = F.regexp_like(value, F.lit("[0-9]")) & F.regexp_like(value, F.lit("[A-Za-z]"))
+        lettered = F.regexp_like(value, F.lit("[A-Za-z]"))
         harmless = F.lit(False)
         for expression in allowed:
             harmless = harmless | F.regexp_like(value, F.lit(expression))
-        limit = F.when(F.regexp_like(value, F.lit(CLASSES[0][0])), CLASSES[0][1]).otherwise(CLASSES[1][1])
-        return F.when(mixed & ~harmless, window_entropy(value) >= limit).otherwise(False)
+        limit = F.coalesce(*[F.when(F.regexp_like(value, F.lit(members)), bits) for members, bits in CLASSES])
+        return F.when(lettered & ~harmless, window_entropy(value) >= limit).otherwise(False)
 
     own = [c for c in documents.columns if c != "secrets"]
     found = documents.select(*own, F.concat(*known).alias("__known"), _matches(text, CANDIDATE, len(KNOWN), 0).alias("__candidates"))
