@@ -69,14 +69,34 @@ def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     Returns one ``record`` column of JSON text per element, for the caller to
     decode with its own schema, so one mistyped element spoils only itself. A file
     that starts an array but does not parse fails the read and is named in the error.
-    Each file is one JSON document and is parsed by one task; files run in
-    parallel.
+    An array of objects that has each of them on a line of its own is read line by
+    line, by many tasks and at any size. Any other file is parsed whole by one task.
     """
+    line, file = F.trim("value"), F.col("_metadata.file_path")
+    # A line's objects as an array of their own, to tell one from several.
+    array = F.concat(F.lit("["), F.regexp_extract(line, r"(?s)^\[?(\{.*\})[,\]]?\z", 1), F.lit("]"))
+    element = F.from_json(array, "array<string>")
+    bracket = line.isin("[", "]")
+    lines = spark.read.text(path).where(line != "")
+    by_line = (
+        lines.groupBy(file.alias("file"))
+        .agg(
+            F.bool_and(bracket | (F.try_parse_json(array).isNotNull() & (F.coalesce(F.size(element), F.lit(0)) == 1))).alias("whole_elements"),
+            F.count_if(line.startswith("[")).alias("starts"),
+            F.count_if(line.endswith("]")).alias("ends"),
+            F.count_if(~bracket & ~line.endswith(",")).alias("last"),
+        )
+        .where("whole_elements AND starts = 1 AND ends = 1 AND last = 1")
+    )
+    names = [r.file for r in by_line.select("file").collect()]
+
     doc = F.trim(F.col("value"))
     broken = F.raise_error(F.concat(F.lit("not a JSON array: "), F.input_file_name())).cast("array<string>")
     parsed = F.when(F.try_parse_json(doc).isNull(), broken).otherwise(F.from_json(doc, "array<string>"))
     elements = F.when(doc.startswith("["), parsed).otherwise(F.array(doc))
-    return spark.read.text(path, wholetext=True).select(F.explode(elements).alias("record"))
+    # The condition on the file's name keeps the others from being opened.
+    whole = spark.read.text(path, wholetext=True).where(~file.isin(names)).select(F.explode(elements).alias("record"))
+    return lines.where(file.isin(names) & ~bracket).select(element[0].alias("record")).unionByName(whole)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -67,6 +67,23 @@ def test_broken_json_array_fails_the_read(spark):
         files.read_json_documents(spark, folder).collect()
 
 
+def test_json_array_lines_are_read_apart(spark):
+    folder = tempfile.mkdtemp(prefix="array lines-")
+    rows = [f'{{"x":{i},"y":"],["}}' for i in range(2_000)]
+    texts = {"a": "[" + ",\n".join(rows) + "]", "b": "[\n" + ",\n".join(rows) + "\n]\n", "c": '[{"x":\n1},\n{"x":2}]', "d": '{"x":3}'}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}.json", "w") as f:
+            f.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        read = files.read_json_documents(spark, folder)
+        tasks = {r.task for r in read.where("record LIKE '%y%'").select(F.spark_partition_id().alias("task")).distinct().collect()}
+        assert sorted(r.record for r in read.collect()) == sorted(rows * 2 + ['{"x":1}', '{"x":2}', '{"x":3}'])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(tasks) > 4
+
+
 def test_outage_is_longer_than_the_given_silence(spark):
     hour = 3_600_000
     times = [0, 6 * hour, 12 * hour + 1, 5 * hour, 30 * hour, 30 * hour]
