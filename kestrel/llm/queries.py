@@ -12,6 +12,8 @@ from kestrel.llm.main_text import extract_main_text
 from kestrel.llm.mixing import mix_sources
 from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.quality import score_quality
+from kestrel.llm.rank_encoding import decode_ids, digests, encode_texts
+from kestrel.llm.ranked_search import rank_documents
 from kestrel.llm.secret_scan import KNOWN, find_secrets
 from kestrel.llm.seen_lines import drop_repeated_lines
 from kestrel.llm.token_files import token_index, write_token_files
@@ -38,6 +40,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def ranks_file() -> str:
+    """The multilingual table of byte-pair ranks in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all documents takes of each, by source weight and at most two epochs."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -108,3 +115,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def rank_encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids by the multilingual ranks, and of the text decoded from them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return digests(decode_ids(encode_texts(documents, ranks_file()), ranks_file()))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
