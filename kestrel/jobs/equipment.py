@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.plans import equipment as E
 from kestrel.session import work_dir
+from kestrel.sources.files import publish_tables
 from kestrel.sources.tables import read_table
 
 AS_OF = date(2025, 1, 15)
@@ -49,6 +51,33 @@ def validate_equipment_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.validate_equipment(read_table(spark, data_dir, "equipment"))
 
 
+def equipment_cycle_job(
+    spark: SparkSession,
+    data_dir: str,
+    decisions: DataFrame,
+    returns: DataFrame,
+    inspections: DataFrame,
+    as_of: date = AS_OF,
+    loan_days: int = 20,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Take all allocations through one run of approval, matching, return and repair.
+
+    Publishes ``allocations``, ``equipment`` and ``maintenance`` together under
+    ``out_root/tables``. Returns each allocation after the run, and whether its item is
+    available (null without a known item).
+    """
+    allocations, _, equipment = tables(spark, data_dir)
+    out_root = out_root or work_dir(spark, "equipment-cycle")
+    outcome = E.run_cycle(allocations, equipment, decisions, returns, inspections, as_of, loan_days)
+    publish_tables(outcome._asdict(), f"{out_root}/tables")
+    after = spark.read.parquet(f"{out_root}/tables/allocations")
+    items = spark.read.parquet(f"{out_root}/tables/equipment").select(F.col("id").alias("equipment_id"), F.col("is_available").alias("item_available"))
+    return after.join(items, "equipment_id", "left").select(
+        "id", "allocation_status", "equipment_id", "expected_return_date", "return_date", "item_available"
+    )
+
+
 MATCH_EQUIPMENT_SQL = """
 WITH r AS (
   SELECT id, equipment_type, request_date,

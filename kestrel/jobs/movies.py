@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from kestrel.plans import movies as M
+from kestrel.plans.recommendations import later_hits, recommend_movies
 from kestrel.schemas import MOVIES, RATINGS
 from kestrel.session import use_utc, work_dir
 from kestrel.sources import files
@@ -16,6 +18,7 @@ from kestrel.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+RECOMMEND_FROM = datetime(2024, 1, 1, tzinfo=timezone.utc)
 RATING_ORDER = ["rated_at", "user_id", "movie_id", "rating"]
 
 
@@ -63,6 +66,22 @@ def movie_release_year_job(spark: SparkSession, movies_json: str, out_root: str)
     return years.select("movie_id", "title", F.col("release_year").cast(IntegerType()))
 
 
+def movie_recommendation_job(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RECOMMEND_FROM, k: int = 10, out_path: str | None = None
+) -> DataFrame:
+    """Recommend to each user the ``k`` unseen movies most likely to be rated next, and store them.
+
+    Learns from ratings before ``cutoff`` only. Logs how many recommended movies were in fact
+    rated later, beside the number that random choices would be expected to hit.
+    """
+    out_path = out_path or work_dir(spark, "recommendations")
+    ratings, movies = read_table(spark, data_dir, "ratings", RATINGS), read_table(spark, data_dir, "movies", MOVIES)
+    files.write_parquet(recommend_movies(ratings, movies, cutoff, k), out_path)
+    stored = spark.read.parquet(out_path)
+    log.info("recommended movies rated later: %s, expected at random: %s", *later_hits(stored, ratings, movies, cutoff))
+    return stored
+
+
 def movie_dedupe_job(spark: SparkSession, movies_csv: str, out_path: str) -> DataFrame:
     """Dedupe a CSV catalogue (declared schema) by (movie_id, title) and store it as Avro.
 

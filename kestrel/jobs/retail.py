@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans import retail
+from kestrel.plans.forecast import forecast_errors, forecast_sales
 from kestrel.schemas import ENRICHED_SALES, STORE_FEATURES, STORES, WEEKLY_SALES
 from kestrel.session import run_together, use_utc, work_dir
 from kestrel.sources import files
 from kestrel.sources.tables import read_table
 from kestrel.streaming.retail import write_history
 
+log = logging.getLogger(__name__)
+
+FORECAST_FROM = date(2024, 11, 1)
 METRIC_TABLES = ("store_metrics", "department_metrics", "weekly_trends", "holiday_comparison")
 
 
@@ -78,6 +85,23 @@ def retail_batch_job(spark: SparkSession, data_dir: str, out_root: str | None =
     return enriched.select(*ENRICHED_SALES.fieldNames())
 
 
+def weekly_sales_forecast_job(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_FROM, out_root: str | None = None) -> DataFrame:
+    """Forecast the weeks from ``cutoff`` on whose conditions are published, from the sales before it.
+
+    Stores the forecast as Parquet under ``forecast/`` and, as JSON under ``errors/``, how far it and the
+    plain means of the series were off in those weeks that have been sold since.
+    """
+    use_utc(spark)
+    out_root = out_root or work_dir(spark, "forecast")
+    history = load_history(spark, data_dir)
+    files.write_parquet(forecast_sales(history, read_table(spark, data_dir, "store_features", STORE_FEATURES), cutoff), f"{out_root}/forecast")
+    stored = spark.read.parquet(f"{out_root}/forecast")
+    files.write_json(forecast_errors(history, stored), f"{out_root}/errors")
+    report = spark.read.schema("weeks long, forecast_error double, mean_error double").json(f"{out_root}/errors").first()
+    log.info("absolute error over %s held-out weeks: %s, of the series means: %s", report.weeks, report.forecast_error, report.mean_error)
+    return stored.select("store", "department", "date", "predicted_sales")
+
+
 def store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.store_metrics(load_enriched(spark, data_dir))
 

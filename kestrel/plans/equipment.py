@@ -33,6 +33,7 @@ RequestOutcome = namedtuple("RequestOutcome", "decisions allocations rejected")
 MatchOutcome = namedtuple("MatchOutcome", "matches equipment")
 ReturnOutcome = namedtuple("ReturnOutcome", "returns equipment tickets")
 MaintenanceOutcome = namedtuple("MaintenanceOutcome", "tickets equipment")
+CycleOutcome = namedtuple("CycleOutcome", "allocations equipment maintenance")
 
 
 def active_employees(employees: DataFrame) -> DataFrame:
@@ -316,3 +317,75 @@ def allocation_notifications(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def run_cycle(
+    allocations: DataFrame,
+    equipment: DataFrame,
+    decisions: DataFrame,
+    returns: DataFrame,
+    inspections: DataFrame,
+    as_of,
+    loan_days: int = 20,
+) -> CycleOutcome:
+    """One run of approval, matching, return and repair; the three tables it leaves agree with each other.
+
+    ``decisions`` and ``returns`` are as for ``apply_approvals`` and ``process_returns``;
+    only loans from before the run are returned. ``inspections`` (equipment_id, outcome) tells
+    the condition that each item under maintenance is found in; an item without one
+    stays there. An item given out in this run stays locked for it: neither an older loan's
+    return nor a repair makes it available. Items freed in this run wait for the next.
+
+    A ticket is opened for each return that needs repair, and for each item that was under
+    maintenance before. It is closed with its item: as inspected, or as WORKING if a
+    later loan's return left the item in order. Tickets are numbered by item, then allocation.
+    """
+    day = F.to_date(F.lit(str(as_of)))
+    approved = apply_approvals(allocations, decisions).select("id", F.col("allocation_status").alias("__status"))
+    decided = allocations.join(approved, "id").withColumn("allocation_status", F.col("__status")).drop("__status")
+    # Used for both tables below, so that the numbering behind it is done once.
+    matches = match_equipment(decided, equipment, loan_days).matches.checkpoint()
+    given_out = matches.where("equipment_id IS NOT NULL").select(F.col("equipment_id").alias("id"), F.lit(True).alias("__locked"))
+    returned = process_returns(allocations, equipment, returns, as_of)
+
+    changes = matches.select(
+        "id", "allocation_status", "equipment_id", "expected_return_date", F.lit(None).cast("date").alias("return_date"), F.lit(True).alias("matched")
+    ).unionByName(
+        returned.returns.select(
+            "id", "allocation_status", "equipment_id", F.lit(None).cast("date").alias("expected_return_date"), "return_date", F.lit(False).alias("matched")
+        )
+    )
+    changes = changes.select("id", *[F.col(c).alias(f"__{c}") for c in changes.columns if c != "id"])
+    updated = decided.join(changes, "id", "left").withColumns(
+        {
+            "allocation_status": F.coalesce("__allocation_status", "allocation_status"),
+            **{c: F.when(F.col("__matched"), F.col(f"__{c}")).otherwise(F.col(c)) for c in ("equipment_id", "expected_return_date")},
+            "return_date": F.coalesce("__return_date", "return_date"),
+        }
+    )
+
+    found = inspections.groupBy(F.col("equipment_id").alias("id")).agg(F.min("outcome").alias("__outcome"))
+    state = returned.equipment.join(found, "id", "left").join(given_out, "id", "left")
+    repaired = (F.col("equipment_condition") == UNDER_MAINTENANCE) & F.col("__outcome").isNotNull()
+    state = state.withColumns(
+        {
+            "is_available": F.when(F.col("__locked"), F.lit(False)).when(repaired, F.col("__outcome") == WORKING).otherwise(F.col("is_available")),
+            "equipment_condition": F.when(repaired, F.col("__outcome")).otherwise(F.col("equipment_condition")),
+        }
+    ).select(*equipment.columns)
+
+    before = equipment.where(F.col("equipment_condition") == UNDER_MAINTENANCE).select(
+        F.col("id").alias("equipment_id"), F.lit(None).cast("long").alias("allocation_id"), day.alias("reported_date")
+    )
+    opened = before.unionByName(returned.tickets.select("equipment_id", "allocation_id", "reported_date"))
+    ends = state.select(F.col("id").alias("equipment_id"), F.col("equipment_condition").alias("__end"))
+    open_still = F.coalesce(F.col("__end") == UNDER_MAINTENANCE, F.lit(True))
+    tickets = opened.join(ends, "equipment_id", "left").select(
+        "equipment_id",
+        "allocation_id",
+        "reported_date",
+        F.when(open_still, F.lit(ISSUE_RAISED)).otherwise(F.col("__end")).alias("status"),
+        F.when(~open_still, day).alias("service_completed_on"),
+    )
+    tickets = with_row_number(tickets, ["equipment_id", "allocation_id"], "id")
+    return CycleOutcome(updated.select(*allocations.columns), state, tickets)

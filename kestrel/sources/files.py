@@ -6,13 +6,14 @@ there; nothing here deletes a path it did not create.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.session import clustered
+from kestrel.session import clustered, run_together
 
 # Spark's own class name for the Avro file source; works without the short alias.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -133,3 +134,21 @@ def write_avro(df: DataFrame, path: str) -> None:
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(path)
+
+
+def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write tables that belong together as ``folder/<name>/``, all of which appear at once.
+
+    ``folder`` must not exist yet. The tables are written beside it and moved there by one
+    rename, so that no reader sees some of them without the others. On stores that copy
+    instead of renaming, readers should wait for the job to end.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(folder)
+    part = f"{folder.rstrip('/')}.{uuid.uuid4().hex[:12]}"
+    run_together(*[(lambda df=df, name=name: df.write.parquet(f"{part}/{name}")) for name, df in tables.items()])
+    if not files.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(part), target):
+        raise OSError(f"could not publish {folder}")
