@@ -3,16 +3,14 @@
 Each micro-batch, in ``foreachBatch``:
 
 1. drops invalid readings;
-2. appends them, as binary records, to an archive by event hour and to an archive
+2. writes its own partial statistics, with the hour it ran in, as one part of the state;
+3. appends the readings, as binary records, to an archive by event hour and to an archive
    by the hour the batch ran (both replaced per batch id, so a replay is harmless);
-3. merges the batch's partial statistics into the latest committed partials and
-   writes them as a new version;
-4. publishes the statistics of that version as the hour's snapshot, in JSON and
-   as binary records in Parquet, and finally commits the version.
-
-A batch whose id is already committed is skipped, so restarting from the stream
-checkpoint never counts a batch twice. State lives in files, so lineage does not
-grow from batch to batch.
+4. publishes the statistics over all parts as the hour's snapshot, in JSON and as binary
+   records in Parquet.
+
+A batch that runs again replaces what it wrote before and keeps the hour that its part
+names, so restarting from the stream checkpoint never counts a batch twice.
 """
 
 from __future__ import annotations
@@ -22,20 +20,31 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, FloatType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
 
 from kestrel.functions import binary_records as B
 from kestrel.plans import sensors as P
 from kestrel.schemas import SENSOR_STATISTICS
 from kestrel.session import run_together
 from kestrel.sources import lake
+from kestrel.streaming import parts
 
 HOUR_LABEL = "%Y-%m-%d-%H"
 ARCHIVE_SCHEMA = StructType([StructField("value", BinaryType())])
-STATS_BINARY_TARGET = StructType(
-    [StructField("sensor_id", IntegerType())]
-    + [StructField(c, FloatType()) for c in P.STATISTICS_COLUMNS[1:-1]]
-    + [StructField("no_of_records", LongType())]
+PARTIALS = StructType(
+    [
+        StructField("sensor_id", IntegerType()),
+        StructField("temperature_sum", DoubleType()),
+        StructField("temperature_n", LongType()),
+        StructField("humidity_sum", DoubleType()),
+        StructField("humidity_n", LongType()),
+        StructField("minimum_temperature", FloatType()),
+        StructField("maximum_temperature", FloatType()),
+        StructField("minimum_humidity", FloatType()),
+        StructField("maximum_humidity", FloatType()),
+        StructField("no_of_records", LongType()),
+        StructField("hour", StringType()),
+    ]
 )
 
 
@@ -76,92 +85,66 @@ def _reading_target() -> StructType:
 
 
 def publish_snapshot(stats: DataFrame, root: str, hour_label: str, version: int) -> None:
-    """The hour's statistics as JSON and as binary records in Parquet."""
+    """The hour's statistics as binary records in Parquet and then as JSON, which makes the snapshot count."""
     base = f"{root}/snapshots/hour={hour_label}/version={version}"
-    binary = B.encode(stats, B.SENSOR_STATISTICS_FIELDS, "AggregatedSensorReading")
-    run_together(
-        lambda: stats.write.mode("overwrite").json(f"{base}/json"),
-        lambda: binary.write.mode("overwrite").parquet(f"{base}/binary"),
-    )
+    B.encode(stats, B.SENSOR_STATISTICS_FIELDS, "AggregatedSensorReading").write.mode("overwrite").parquet(f"{base}/binary")
+    stats.write.mode("overwrite").json(f"{base}/json")
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, sensor_id: int | None = None) -> DataFrame:
-    """Rows of the newest committed snapshot, optionally for one sensor.
+    """Rows of the newest complete snapshot, optionally for one sensor.
 
-    No committed snapshot gives an empty result; any other failure is raised.
+    No complete snapshot gives an empty result; any other failure is raised.
     """
-    newest = lake.latest_marker(spark, f"{root}/state")
-    if newest is None:
+    complete = lake.finished_folders(spark, f"{root}/snapshots/hour=*/version=*/json")
+    if not complete:
         return spark.createDataFrame([], SENSOR_STATISTICS)
-    version, label = newest
-    path = f"{root}/snapshots/hour={label}/version={version}/json"
-    snap = spark.read.schema(SENSOR_STATISTICS).json(path)
+    newest = max(complete, key=lambda path: int(path.split("version=")[-1].split("/")[0]))
+    snap = spark.read.schema(SENSOR_STATISTICS).json(newest)
     if sensor_id is not None:
         snap = snap.filter(F.col("sensor_id") == F.lit(sensor_id))
     return snap.select(*P.STATISTICS_COLUMNS)
 
 
-def partials_schema() -> StructType:
-    return StructType(
-        [
-            StructField("sensor_id", IntegerType()),
-            StructField("temperature_sum", DoubleType()),
-            StructField("temperature_n", LongType()),
-            StructField("humidity_sum", DoubleType()),
-            StructField("humidity_n", LongType()),
-            StructField("minimum_temperature", FloatType()),
-            StructField("maximum_temperature", FloatType()),
-            StructField("minimum_humidity", FloatType()),
-            StructField("maximum_humidity", FloatType()),
-            StructField("no_of_records", LongType()),
-        ]
-    )
+def _add_up(rows: DataFrame) -> DataFrame:
+    """Partial statistics of all parts; the hour of the last one only fills the column."""
+    hours = rows.groupBy("sensor_id").agg(F.max("hour").alias("hour"))
+    return P.merge_partials(rows).join(hours, "sensor_id")
 
 
 def current_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """Statistics of the latest committed version (empty before the first batch)."""
-    state_root = f"{root}/state"
-    version = lake.latest_committed(spark, state_root)
-    if version is None:
-        return spark.createDataFrame([], SENSOR_STATISTICS)
-    return P.finalize_statistics(lake.read_version(spark, state_root, version, "partials", partials_schema()))
+    """Statistics over all micro-batches so far (empty before the first)."""
+    return P.finalize_statistics(P.merge_partials(parts.read_parts(spark, f"{root}/state", PARTIALS)))
+
+
+def _hour_of(batch: DataFrame, batch_id: int, state_root: str, clock: str) -> str:
+    """The hour that the batch ran in; a batch stopped halfway and run again later stays in that of its first attempt."""
+    spark = batch.sparkSession
+    first = parts.read_part(spark, state_root, batch_id, PARTIALS).first() if parts.has_part(spark, state_root, batch_id) else None
+    return first.hour if first else _batch_time(batch, clock).astimezone(timezone.utc).strftime(HOUR_LABEL)
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, clock: str = "processing") -> None:
     """One micro-batch of the pipeline (see the module docstring)."""
     spark = batch.sparkSession
     state_root = f"{root}/state"
-    last = lake.latest_committed(spark, state_root)
-    if last is not None and batch_id <= last:
-        return
-    valid = P.validate_readings(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    hour_label = _hour_of(batch, batch_id, state_root, clock)
+    ran_at = datetime.strptime(hour_label, HOUR_LABEL).replace(tzinfo=timezone.utc)
+    readings = P.validate_readings(batch).select("sensor_id", "reading_ms", "temperature", "humidity")
+    # Encode each reading once (rows spread evenly over the tasks) and store the same binary
+    # records in both archives; only the event-hour archive needs clustering by hour.
+    encoded = encoded_readings(P.with_event_hour(readings), lake.HOUR_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # A batch stopped halfway and run again later stays in the hour of its first attempt.
-        hour_label = lake.first_label(spark, state_root, batch_id, _batch_time(batch, clock).astimezone(timezone.utc).strftime(HOUR_LABEL))
-        ran_at = datetime.strptime(hour_label, HOUR_LABEL).replace(tzinfo=timezone.utc)
-        readings = valid.select("sensor_id", "reading_ms", "temperature", "humidity")
-        # Encode each reading once (rows spread evenly over the tasks) and store the
-        # same binary records in both archives; only the event-hour archive needs
-        # clustering by hour.
-        encoded = encoded_readings(P.with_event_hour(readings), lake.HOUR_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            batch_hour = _at_hour(encoded.drop(*lake.HOUR_KEYS), ran_at)
-            run_together(
-                lambda: lake.write_hour_archive(encoded, f"{root}/archive_event_hour", batch_id),
-                lambda: lake.write_hour_archive(batch_hour, f"{root}/archive_batch_hour", batch_id, cluster=False),
-            )
-        finally:
-            encoded.unpersist()
-
-        partials = P.partial_statistics(readings)
-        if last is not None:
-            partials = P.merge_partials(lake.read_version(spark, state_root, last, "partials", partials_schema()), partials)
-        lake.write_version({"partials": partials}, state_root, batch_id)
-        stats = P.finalize_statistics(lake.read_version(spark, state_root, batch_id, "partials", partials_schema()))
-        publish_snapshot(stats, root, hour_label, batch_id)
-        lake.commit_version(spark, state_root, batch_id, hour_label)
+        parts.write_part(P.partial_statistics(readings).withColumn("hour", F.lit(hour_label)), state_root, batch_id)
+        batch_hour = _at_hour(encoded.drop(*lake.HOUR_KEYS), ran_at)
+        run_together(
+            lambda: lake.write_hour_archive(encoded, f"{root}/archive_event_hour", batch_id),
+            lambda: lake.write_hour_archive(batch_hour, f"{root}/archive_batch_hour", batch_id, cluster=False),
+        )
     finally:
-        valid.unpersist()
+        encoded.unpersist()
+    parts.merge_parts(spark, state_root, PARTIALS, _add_up, batch_id)
+    publish_snapshot(current_statistics(spark, root), root, hour_label, batch_id)
 
 
 def _batch_time(batch: DataFrame, clock: str) -> datetime:

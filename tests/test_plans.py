@@ -242,8 +242,9 @@ def test_holiday_sides_null_in_batch_zero_after_merge(spark):
     assert (r.holiday_sales, r.non_holiday_sales) == (None, 5.0)
     state = RS.state_from_metrics(R.store_metrics(df.withColumn("date", F.lit(None))), R.department_metrics(df), R.holiday_comparison(df))
     updates = spark.createDataFrame([(2, 1, "2024-01-05T00:00:00", None, None)], "store long, department int, date string, weekly_sales float, is_holiday string")
-    merged = RS.merge_state(state, RS.batch_partials(RS.normalize_sales_updates(updates)))
-    got = sorted(tuple(r) for r in merged["holiday_comparison"].collect())
+    new = RS.batch_partials(RS.normalize_sales_updates(updates))["holiday_comparison"]
+    merged = RS.add_up("holiday_comparison", state["holiday_comparison"].unionByName(new))
+    got = sorted(tuple(r) for r in merged.collect())
     assert got == [(1, 1, 0.0, 5.0), (2, 1, 0.0, 0.0)]
 
 

@@ -5,12 +5,14 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kestrel.jobs import retail_stream
 from kestrel.jobs.sensors import READINGS_WITH_ARRIVAL
 from kestrel.plans import sensors as P
 from kestrel.plans.text import sorted_lines
-from kestrel.sources import files, lake
+from kestrel.sources import files
+from kestrel.streaming import parts
 from kestrel.streaming import retail as SR
 from kestrel.streaming import sensors as SS
 from tests.compare import assert_matches_sql
@@ -32,21 +34,37 @@ def test_batch_run_again_later_keeps_its_hour(spark, monkeypatch):
     batch = spark.createDataFrame([(1, 1740700302348, 20.0, 30.0, dt.datetime(2025, 3, 1))], READINGS_WITH_ARRIVAL)
     hours = iter([dt.datetime(2025, 3, 1, 10, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, 1, 11, tzinfo=dt.timezone.utc)])
     monkeypatch.setattr(SS, "_batch_time", lambda *_: next(hours))
-    commit = lake.commit_version
+    publish = SS.publish_snapshot
 
     def stop(*_):
-        raise RuntimeError("stopped before the commit")
+        raise RuntimeError("stopped before the snapshot")
 
-    monkeypatch.setattr(lake, "commit_version", stop)
+    monkeypatch.setattr(SS, "publish_snapshot", stop)
     with pytest.raises(RuntimeError):
         SS.process_batch(batch, 0, root)
-    monkeypatch.setattr(lake, "commit_version", commit)
+    monkeypatch.setattr(SS, "publish_snapshot", publish)
     SS.process_batch(batch, 0, root)
     for archive in ("archive_event_hour", "archive_batch_hour"):
         assert SS.read_archived_readings(spark, f"{root}/{archive}").count() == 1
     assert SS.read_latest_snapshot(spark, root).count() == 1
 
 
+def test_parts_are_merged_and_replaced(spark):
+    root = tempfile.mkdtemp(prefix="parts-")
+    shape = StructType([StructField("k", LongType()), StructField("n", LongType())])
+
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    assert parts.read_parts(spark, root, shape).count() == 0
+    for batch in (parts.SEED, 0, 1, 2, 2, 3, 3, 4):
+        parts.write_part(spark.createDataFrame([(batch % 2, 10**(batch + 1))], shape), root, batch)
+        parts.merge_parts(spark, root, shape, total, batch, every=2)
+    rows = parts.read_parts(spark, root, shape)
+    assert rows.count() == 3  # two merged keys and the last part
+    assert {tuple(r) for r in total(rows).collect()} == {(0, 101010), (1, 10101)}
+
+
 def test_published_tables_show_the_updates(spark, odd):
     root = tempfile.mkdtemp(prefix="continued-")
     retail_stream.retail_continuation_job(spark, odd, root)

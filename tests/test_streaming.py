@@ -46,11 +46,8 @@ def test_retail_stream_restart_and_replay(spark):
     _append_topic_file(_updates(spark, 20, 10), topic)
     _append_topic_file(_updates(spark, 0, 0), topic)
     SR.run_sales_pipeline(transport.subscribe(spark, topic, SALES_UPDATE), f"{root}/state", f"{root}/history", f"{root}/ckpt").awaitTermination()
-    last = lake.latest_committed(spark, f"{root}/state")
-    assert last >= 3
-    # A replayed batch id is skipped.
-    SR.process_batch(_updates(spark, 0, 30), last - 1, f"{root}/state", f"{root}/history")
-    assert lake.latest_committed(spark, f"{root}/state") == last
+    # A batch that runs again replaces its own part.
+    SR.process_batch(_updates(spark, 0, 10), 0, f"{root}/state", f"{root}/history")
 
     updates = SR.normalize_sales_updates(_updates(spark, 0, 30))
     expect = {r.store: (r.t, r.n) for r in history.select("store", F.col("weekly_sales").alias("s")).unionByName(updates.select("store", F.col("weekly_sales").alias("s"))).groupBy("store").agg(F.sum("s").alias("t"), F.count(F.lit(1)).alias("n")).collect()}
