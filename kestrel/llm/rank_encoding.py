@@ -29,7 +29,7 @@ from kestrel.llm.batches import by_text_bytes
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _NEVER = 1 << 62
 _KNOWN_PAIRS = 1_000_000
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 200_000
 _LONG_WORD = 64
 
 
@@ -47,19 +47,23 @@ class RankEncoder(dict):
         if missing := [b for b in range(256) if bytes([b]) not in self.ranks]:
             raise ValueError(f"no token for {len(missing)} single bytes")
         self.parts: dict[int, tuple[int, int]] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
+        self.before: dict[str, tuple[int, ...]] = {}
         # Tokens that merging never makes stand for a whole word only.
         merged = [i for i, token in enumerate(tokens) if len(token) == 1 or self._last_merge(i)]
-        self.shorter: dict[int, int | None] = {}
-        starting = ahocorasick.Automaton()
-        made = {tokens[i]: i for i in merged}
-        for i in merged:
-            token = tokens[i]
-            # Backwards, as the automaton reports what ends at a place.
-            starting.add_word(token[::-1].decode("latin-1"), i)
-            self.shorter[i] = next((made[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in made), None)
-        starting.make_automaton()
-        self.starting = starting
+        names = {tokens[i].decode("latin-1"): i for i in merged}
+        self.starts = ahocorasick.Automaton()
+        # The longest token in each text that some token starts with.
+        self.longest: dict[str, int | None] = {"": None}
+        for name, i in sorted(names.items(), key=lambda n: len(n[0])):
+            self.starts.add_word(name, i)
+            self.longest[name] = i
+        for name in names:
+            for size in range(1, len(name)):
+                self.longest.setdefault(name[:size], self.longest[name[: size - 1]])
+        self.width = max(map(len, names))
+        self.sizes = [len(token) for token in tokens]
+        self.shorter = {i: self.longest[name[:-1]] for name, i in names.items()}
 
     def _last_merge(self, token: int) -> bool:
         """Find the two tokens that ``token`` is merged from: those that no earlier merge breaks up."""
@@ -90,39 +94,40 @@ class RankEncoder(dict):
             else:
                 return True
 
-    def _fit(self, a: int, b: int) -> bool:
-        known = self.neighbours.get((a, b))
-        if known is None:
-            known = self.neighbours[a, b] = self._stay_apart(a, b)
-        return known
-
     def _cover(self, word: bytes) -> list[int]:
-        longest = [0] * len(word)
-        last = -1
-        for end, token in self.starting.iter(word[::-1].decode("latin-1")):
-            if end != last:  # the longest one is reported first
-                longest[-1 - end] = token
-                last = end
+        text = word.decode("latin-1")
+        fit, count, sizes, width = self.neighbours, len(self.tokens), self.sizes, self.width
+        longest, reach = self.longest, self.starts.longest_prefix
         open_ends = bytearray(b"\1") * (len(word) + 1)
         ids: list[int] = []
-        at, token = 0, longest[0]
+        at, last = 0, -1
+        token = longest[text[: reach(text[:width])]]
         while True:
-            end = at + len(self.tokens[token])
-            if open_ends[end] and (not ids or self._fit(ids[-1], token)):
-                ids.append(token)
-                if end == len(word):
-                    return ids
-                at, token = end, longest[end]
-                continue
-            shorter = self.shorter[token]
-            while shorter is None:
+            end = at + sizes[token]
+            if open_ends[end]:
+                if last < 0:
+                    fits = True
+                elif (fits := fit.get(last * count + token)) is None:
+                    fits = fit[last * count + token] = self._stay_apart(last, token)
+                if fits:
+                    ids.append(token)
+                    if end == len(word):
+                        return ids
+                    at, last = end, token
+                    token = longest[text[end : end + reach(text[end : end + width])]]
+                    continue
+            token = self.shorter[token]
+            while token is None:
                 open_ends[at] = 0
                 token = ids.pop()
-                at -= len(self.tokens[token])
-                shorter = self.shorter[token]
-            token = shorter
+                at -= sizes[token]
+                last = ids[-1] if ids else -1
+                token = self.shorter[token]
 
     def __missing__(self, word: str) -> tuple[int, ...]:
+        if (ids := self.before.get(word)) is not None:
+            self[word] = ids
+            return ids
         data = word.encode()
         whole = self.ranks.get(data)
         ids = tuple(self._cover(data)) if whole is None else (whole,)
@@ -131,8 +136,9 @@ class RankEncoder(dict):
         return ids
 
     def forget(self) -> None:
-        """Make room once too much is remembered."""
+        """Make room once too much is remembered; words used lately come back at little cost."""
         if len(self) > _KNOWN_WORDS:
+            self.before = dict(self)
             self.clear()
         if len(self.neighbours) > _KNOWN_PAIRS:
             self.neighbours.clear()
