@@ -7,10 +7,13 @@ bitmaps tells how many values differ, most precisely for high similarities. Pair
 too far apart are dropped; the others are confirmed on their full shingle sets.
 
 Large groups of copies never turn into all their pairs. Documents with equal sets
-are one node. In each bucket the nodes are compared with a few centres only; what
-that leaves in different components is then compared across components. There an odd
+are one node. In each bucket the nodes are compared with a few centres only. Where that
+leaves a bucket in several components, each of its nodes is told how many of its shingles no other
+component has: its strangeness. The least strange node, the one most like what all others were
+copied from, becomes the bucket's next centre. What is still apart then is compared across
+components, except where strangeness alone rules a link out. An odd
 sketch of the whole sets, whose XOR never has more ones than the sets have differences,
-rules out nearly all pairs just below the threshold, and no pair above it.
+rules out nearly all other pairs just below the threshold, and no pair above it.
 """
 
 from __future__ import annotations
@@ -158,14 +161,14 @@ def _slots_of(ids: DataFrame) -> np.ndarray:
     return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int, path: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are ``percent`` per cent similar or more.
+def _full_sets(nodes: DataFrame, documents: DataFrame, width: int, path: str) -> DataFrame:
+    """Columns ``node`` and ``shingles`` for at least the documents in ``nodes``, written to ``path``.
 
-    The sets are written to ``path``. A bitmap of fixed size keeps the texts of nearly
-    all other documents from being hashed and shuffled.
+    A bitmap of fixed size keeps the texts of nearly all other documents from being
+    hashed and shuffled.
     """
     spark = documents.sparkSession
-    needed = spark.sparkContext.broadcast(_slots_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
+    needed = spark.sparkContext.broadcast(_slots_of(nodes))
 
     def sets(batches):
         for batch in batches:
@@ -178,7 +181,12 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int,
     node = F.col("doc_id").cast("long")
     texts = documents.where("doc_id IS NOT NULL").select(node.alias("node"), "text", F.pmod(F.xxhash64(node), F.lit(_SLOTS)).alias("slot"))
     texts.mapInArrow(sets, "node long, shingles array<long>").write.parquet(path)
-    full = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int, path: str) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets, written to ``path``, are ``percent`` per cent similar or more."""
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), documents, width, path)
     common = F.size(F.array_intersect("sa", "sb"))
     return (
         pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
@@ -190,6 +198,22 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int,
     )
 
 
+def _strangeness(members: DataFrame, documents: DataFrame, width: int, path: str) -> DataFrame:
+    """For each node of ``members`` (node, component): ``strange``, its shingles that no other component among them has."""
+    own = members.select("node", "component").distinct()
+    sets = _full_sets(own.select("node"), documents, width, path)
+    held = own.join(sets.dropDuplicates(["node"]), "node").select("node", "component", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    lonely = held.join(spread.where("low = high").select("shingle"), "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("strange"))
+    return own.select("node").join(lonely, "node", "left").select("node", F.coalesce("strange", F.lit(0)).alias("strange"))
+
+
+def _room_for_link(percent: int) -> Column:
+    """Whether sets of sizes (na, nb) can be similar enough although sa and sb shingles of theirs are in no other component."""
+    common = F.least(F.col("na") - F.col("sa"), F.col("nb") - F.col("sb"))
+    return 100 * common >= percent * (F.col("na") + F.col("nb") - common)
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, centres: int = 4) -> DataFrame:
     """Group documents linked by shingle sets with 100 * intersection >= ``percent`` * union.
 
@@ -239,20 +263,47 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     pairs = stored(close, "pairs")
     links = stored(_confirmed(pairs, documents, width, percent, f"{folder}/sets"), "links")
 
-    # Members of one bucket that are still in different components.
-    joined = connected_components(links, f"{folder}/joined")
-    member = shared.join(joined, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    split = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    whole = nodes.select("node", "n_shingles", "sketch", "set_sketch")
-    open_members = stored(member.join(split, "bucket", "left_semi").join(whole, "node"), "open")
-    left = side(open_members, "a", "bucket", F.col("component").alias("ca"), F.col("set_sketch").alias("wa"))
-    right = side(open_members, "b", "bucket", F.col("component").alias("cb"), F.col("set_sketch").alias("wb"))
+    def still_apart(folder_name: str) -> DataFrame:
+        """Members of buckets that hold several components: bucket, node, component."""
+        joined = connected_components(links, f"{folder}/{folder_name}")
+        member = shared.join(joined, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        split = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+        return member.join(split, "bucket", "left_semi")
+
+    apart = stored(still_apart("joined"), "apart")
+    strange = stored(_strangeness(apart, documents, width, f"{folder}/sets-apart"), "strange")
+    whole = nodes.select("node", "n_shingles", "sketch", "set_sketch").join(strange, "node")
+
+    def full_side(df: DataFrame, name: str, *others: str | Column) -> DataFrame:
+        return side(df, name, *others, F.col("set_sketch").alias("w" + name), F.col("strange").alias("s" + name))
+
+    similar = _alike(percent / 100) & _room_for_link(percent) & _sets_alike(percent / 100)
+    least_strange = F.min(F.struct((F.col("strange") / F.col("n_shingles")).alias("share"), "node", "component"))
+    centre = apart.join(whole.select("node", "n_shingles", "strange"), "node").groupBy("bucket").agg(least_strange.alias("c"))
+    to_next = (
+        apart.join(centre, "bucket")
+        .where("component <> c.component")
+        .select(F.col("node").alias("a"), F.col("c.node").alias("b"))
+        .distinct()
+        .join(full_side(whole, "a"), "a")
+        .join(full_side(whole, "b"), "b")
+        .where(similar)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+        .join(pairs, ["a", "b"], "left_anti")
+    )
+    to_next = stored(to_next, "pairs-next")
+    links = links.unionByName(stored(_confirmed(to_next, documents, width, percent, f"{folder}/sets-next"), "links-next"))
+
+    open_members = stored(still_apart("joined-next").join(whole, "node"), "open")
+    left = full_side(open_members, "a", "bucket", F.col("component").alias("ca"))
+    right = full_side(open_members, "b", "bucket", F.col("component").alias("cb"))
     across = (
         left.join(right, "bucket")
-        .where((F.col("ca") < F.col("cb")) & _alike(percent / 100) & _sets_alike(percent / 100))
+        .where((F.col("ca") < F.col("cb")) & similar)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+        .join(pairs.unionByName(to_next), ["a", "b"], "left_anti")
     )
     across = stored(across, "pairs-across")
     links = links.unionByName(stored(_confirmed(across, documents, width, percent, f"{folder}/sets-across"), "links-across"))
