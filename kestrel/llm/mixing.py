@@ -4,8 +4,7 @@ Targets follow capped water-filling: the budget is shared by weight, sources tha
 would need more than ``max_epochs`` of their words are clamped there, and the excess
 goes to the others by weight until no target is too high. A source then contributes
 whole repetitions of all its documents and one fractional repetition: its documents
-in a seeded random order, up to the remaining number of words. The document at which
-that number is reached is cut.
+in a seeded random order, up to the remaining number of words.
 """
 
 from __future__ import annotations
@@ -99,14 +98,14 @@ def mix_sources(
 
 
 def repeated_documents(documents: DataFrame, weights: Sequence[float], share: float, max_epochs: float, seed: int = 0) -> DataFrame:
-    """The mix itself: each document once per repetition, the last one cut to the words taken of it.
+    """The mix itself: each document once per repetition, always whole.
 
-    Has the columns of ``documents``; documents of which nothing is taken are left out.
+    The one document of a source at which its last repetition ends is taken if at least half of
+    its words are, so a source misses its target by half a document at most. Has the columns of
+    ``documents``, unchanged; documents of which nothing is taken are left out.
     """
-    mixed = mix_sources(documents, weights, share, max_epochs, seed)
-    left = F.col("taken") - F.col("__turn") * F.col("size")
-    head = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), left.cast("int")), "")
-    copies = mixed.where("taken > 0").withColumn(
-        "__turn", F.explode(F.sequence(F.lit(0), (F.ceil(F.try_divide("taken", "size")) - 1).cast("int")))
-    )
-    return copies.withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(head)).select(*documents.columns)
+    clashing = {c: f"__own_{c}" for c in ("size", "source_size", "target", "taken") if c in documents.columns}
+    mixed = mix_sources(documents.withColumnsRenamed(clashing), weights, share, max_epochs, seed)
+    times = F.floor(F.try_divide("taken", "size") + 0.5).cast("int")
+    copies = mixed.withColumn("__times", times).where("__times > 0").withColumn("__turn", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+    return copies.drop("size", "source_size", "target", "taken").withColumnsRenamed({v: k for k, v in clashing.items()}).select(*documents.columns)

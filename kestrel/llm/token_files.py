@@ -137,12 +137,15 @@ def write_token_files(
     end_id: int = 0,
     row_group_bytes: int = 16 << 20,
     page_rows: int = 1_000,
+    keep_encoder: bool = True,
 ) -> None:
     """Encode every whole text and write the token files to ``path``, which must not exist yet.
 
     ``tokenizer_path`` names a byte-level BPE definition of the tokenizers library; only the driver reads it.
     ``end_id`` is appended to each document. Null and empty texts have that id alone.
     Rows that repeat a doc_id are all written, ordered by text; null doc_ids come first.
+    Workers remember encoded words from task to task; without ``keep_encoder`` they give that
+    memory back after each task, for jobs that go on with other work.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -159,6 +162,8 @@ def write_token_files(
                 ids = encoder.encode(part.column("text"), end_id)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()), ids], ["doc_id", "n_tokens", "ids"])
                 row = end
+        if not keep_encoder:
+            _encoder.cache_clear()
 
     order = [F.col("doc_id"), F.col("text")]
     ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions(*order)
@@ -183,7 +188,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files: where its tokens start in the whole sequence, and a checksum.
 
     Columns ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens`` and
-    ``ids_crc32`` (unsigned CRC-32 of the ids as little-endian 32-bit integers).
+    ``ids_crc32`` (unsigned CRC-32 of the ids as little-endian 32-bit integers). Documents
+    follow each other as in the files, those that repeat a doc_id included.
     """
 
     def check(batches):
@@ -193,11 +199,13 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
             data = np.ascontiguousarray(lists.values.to_numpy(), dtype="<u4").tobytes()
             sums = [zlib.crc32(memoryview(data)[4 * a : 4 * b]) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64())], ["doc_id", "n_tokens", "ids_crc32"]
+                [batch.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64()), batch.column("part"), batch.column("row")],
+                ["doc_id", "n_tokens", "ids_crc32", "part", "row"],
             )
 
     shared_root(spark)
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    rows = read_token_files(spark, path).select("doc_id", "ids", part.alias("part"), F.col("_metadata.row_index").alias("row"))
     # Stored first, as ordering the rows reads them twice.
-    checked = read_token_files(spark, path).mapInArrow(check, "doc_id long, n_tokens long, ids_crc32 long").checkpoint()
-    order = [F.col("doc_id"), F.col("n_tokens"), F.col("ids_crc32")]
-    return with_total_before(checked, "n_tokens", order, "start").select("doc_id", "start", "n_tokens", "ids_crc32")
+    checked = rows.mapInArrow(check, "doc_id long, n_tokens long, ids_crc32 long, part long, row long").checkpoint()
+    return with_total_before(checked, "n_tokens", [F.col("part"), F.col("row")], "start").select("doc_id", "start", "n_tokens", "ids_crc32")
