@@ -43,7 +43,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the mix into token files and return their index."""
     path = work_dir(spark, "corpus-tokens")
-    write_token_files(docs, path, tokenizer_file())
+    write_token_files(docs, path, tokenizer_file(), keep_encoder=False)
     return token_index(spark, path)
 
 
