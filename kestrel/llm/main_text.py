@@ -44,7 +44,7 @@ _SHAPE = (
 _BESIDE = re.compile(rf"(?:{_OWNER}[-_]+)*{_PART}(?:[-_]+(?:{_PART}|{_SHAPE}))*", re.IGNORECASE)
 # Names of the site's header, which an article's own header may share.
 _HEADER = re.compile(r"(?:(?:site|main|top|global|blog)[-_]*)?header(?:[-_]+(?:wrap|wrapper|container|inner|top))?|masthead|top-?bar", re.IGNORECASE)
-_TAG = re.compile(r"<[A-Za-z/!?]")
+_TAG = re.compile(r"<(?:[A-Za-z/!?]|\Z)")
 _NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*+)")
 # Quotes count only after an equals sign, and only if they are closed.
 _ATTRIBUTES = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>""")
@@ -57,6 +57,10 @@ LABELLED_PAGES = (
     ((1, 1.0, 0), (1, 1.0, 0), (2, 1.0, 0), (1, 1.0, 0), (9, 0.0, 1), (60, 0.0, 1), (45, 0.1, 1), (3, 0.0, 1), (70, 0.05, 1), (7, 1.0, 0), (9, 1.0, 0), (6, 0.0, 0)),
     # An article in short paragraphs between two menus.
     ((1, 1.0, 0), (1, 1.0, 0), (5, 0.0, 1), (15, 0.0, 1), (13, 0.0, 1), (3, 0.0, 1), (16, 0.0, 1), (3, 0.0, 1), (1, 1.0, 0), (1, 1.0, 0)),
+    # Short headlines after longer links, and a short headline over a short text.
+    ((4, 1.0, 0), (3, 1.0, 0), (2, 0.0, 1), (40, 0.0, 1), (1, 0.0, 1), (26, 0.0, 1), (3, 1.0, 0)),
+    ((5, 1.0, 0), (1, 0.0, 1), (17, 0.0, 1), (2, 0.0, 1), (12, 0.0, 1), (4, 1.0, 0), (3, 0.0, 0), (5, 1.0, 0), (2, 0.0, 0)),
+    ((1, 1.0, 0), (2, 0.0, 1), (9, 0.0, 1), (1, 1.0, 0), (2, 0.0, 0), (1, 1.0, 0)),
     # Text alone.
     ((6, 0.0, 1), (14, 0.0, 1), (22, 0.2, 1), (2, 0.0, 1), (8, 0.0, 1)),
     ((12, 0.0, 1),),
