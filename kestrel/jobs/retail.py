@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark import StorageLevel
@@ -54,9 +55,17 @@ def retail_batch_job(spark: SparkSession, data_dir: str, out_root: str | None =
     headerless CSV, which seeds the update stream's history). Returns the
     enriched facts.
     """
-    use_utc(spark)
     out_root = out_root or work_dir(spark, "retail")
     history = load_history(spark, data_dir)
+    return publish_sales(spark, data_dir, history, out_root, lambda: write_history(history, f"{out_root}/history"))
+
+
+def publish_sales(spark: SparkSession, data_dir: str, history: DataFrame, out_root: str, *more_writes: Callable[[], None]) -> DataFrame:
+    """Enrich a sales history and replace the facts and the four metric tables under ``out_root``.
+
+    ``more_writes`` run beside these writes. Returns the enriched facts.
+    """
+    use_utc(spark)
     enriched = retail.enrich_sales(
         history,
         read_table(spark, data_dir, "stores", STORES),
@@ -75,7 +84,7 @@ def retail_batch_job(spark: SparkSession, data_dir: str, out_root: str | None =
             lambda: write_metrics_json(retail.department_metrics(facts), f"{out_root}/metrics", "department_metrics"),
             lambda: write_metrics_json(retail.weekly_trends(facts), f"{out_root}/metrics", "weekly_trends"),
             lambda: write_metrics_json(retail.holiday_comparison(facts), f"{out_root}/metrics", "holiday_comparison"),
-            lambda: write_history(history, f"{out_root}/history"),
+            *more_writes,
         )
         retail.top_stores(metrics, 3).show(truncate=False)
     finally:
@@ -110,6 +119,10 @@ def store_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.store_type_metrics(load_enriched(spark, data_dir))
 
 
+def markdown_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail.markdown_effect(load_enriched(spark, data_dir))
+
+
 def top_stores(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return retail.top_stores(retail.store_metrics(load_enriched(spark, data_dir)), k)
 
@@ -208,6 +221,24 @@ SELECT type, date, SUM(weekly_sales) AS total_weekly_sales, AVG(weekly_sales) AS
 FROM enriched GROUP BY type, date
 """
 
+MARKDOWN_EFFECT_SQL = _ENRICHED_CTE + """
+, long AS (
+  SELECT type, store, department, date, weekly_sales, 1 AS markdown, markdown1 AS amount FROM enriched
+  UNION ALL SELECT type, store, department, date, weekly_sales, 2, markdown2 FROM enriched
+  UNION ALL SELECT type, store, department, date, weekly_sales, 3, markdown3 FROM enriched
+  UNION ALL SELECT type, store, department, date, weekly_sales, 4, markdown4 FROM enriched
+  UNION ALL SELECT type, store, department, date, weekly_sales, 5, markdown5 FROM enriched
+), recorded AS (
+  SELECT markdown, MIN(date) AS since FROM long WHERE amount > 0 GROUP BY markdown
+), series AS (
+  SELECT type, markdown, AVG(weekly_sales) FILTER (WHERE amount > 0) AS w,
+    AVG(weekly_sales) FILTER (WHERE amount > 0 IS NOT TRUE) AS wo
+  FROM long JOIN recorded USING (markdown) WHERE date >= since GROUP BY type, markdown, store, department
+)
+SELECT type, markdown, COUNT(*) AS series, AVG(w) AS sales_with, AVG(wo) AS sales_without
+FROM series WHERE w IS NOT NULL AND wo IS NOT NULL GROUP BY type, markdown
+"""
+
 DEPARTMENT_METRICS_SQL = _ENRICHED_CTE + """
 SELECT store, department, SUM(weekly_sales) AS total_weekly_sales FROM enriched GROUP BY store, department
 """

@@ -153,3 +153,20 @@ WITH r AS (
 SELECT sensor_id, epoch_ms(before) AS silent_from, epoch_ms(reading_ms) AS silent_until, reading_ms - before AS silent_ms
 FROM r WHERE reading_ms - before > 21600000
 """
+
+
+def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far from what the same sensor reported during the day before."""
+    return P.sensor_anomalies(_readings(spark, data_dir))
+
+
+SENSOR_ANOMALIES_SQL = """
+WITH r AS (SELECT DISTINCT sensor_id, reading_ms, temperature FROM (""" + _VALID + """) v WHERE reading_ms IS NOT NULL),
+b AS (
+  SELECT *, AVG(temperature::DOUBLE) OVER w AS baseline_mean, COUNT(*) OVER w AS baseline_readings,
+    STDDEV_POP(temperature::DOUBLE) OVER w AS deviation
+  FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY reading_ms RANGE BETWEEN 86400000 PRECEDING AND 1 PRECEDING)
+)
+SELECT sensor_id, reading_ms, temperature, baseline_mean, baseline_readings
+FROM b WHERE baseline_readings >= 30 AND ABS(temperature::DOUBLE - baseline_mean) > 3 * deviation + 1e-6
+"""

@@ -52,6 +52,35 @@ def enrich_sales(sales: DataFrame, stores: DataFrame, features: DataFrame) -> Da
     )
 
 
+def markdown_effect(enriched: DataFrame, markdowns: int = 5) -> DataFrame:
+    """Mean weekly sales per store type with and without each kind of markdown.
+
+    A markdown counts from the first date on which any row has it. Only series (a store's department)
+    with weeks of both kinds are compared, and each weighs the same. All kinds are
+    summed in one pass, to one row per series.
+    """
+    amounts = {n: F.col(f"markdown{n}") for n in range(1, markdowns + 1)}
+    since = enriched.agg(*[F.min(F.when(a > 0, F.col("date"))).alias(str(n)) for n, a in amounts.items()]).first()
+    sales = F.col("weekly_sales")
+    means = []
+    for n, amount in amounts.items():
+        recorded, given = F.col("date") >= F.lit(since[str(n)]).cast("date"), F.coalesce(amount > 0, F.lit(False))
+        means.append(
+            F.struct(
+                F.lit(n).alias("markdown"),
+                F.avg(F.when(recorded & given, sales)).alias("with"),
+                F.avg(F.when(recorded & ~given, sales)).alias("without"),
+            )
+        )
+    series = enriched.groupBy("type", "store", "department").agg(F.array(*means).alias("means"))
+    return (
+        series.select("type", F.inline("means"))
+        .where("with is not null and without is not null")
+        .groupBy("type", "markdown")
+        .agg(F.count(F.lit(1)).alias("series"), F.avg("with").alias("sales_with"), F.avg("without").alias("sales_without"))
+    )
+
+
 def store_metrics(enriched: DataFrame) -> DataFrame:
     """Per store: total, per-row mean rounded to cents, and row count; highest total first."""
     return (

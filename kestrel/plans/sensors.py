@@ -57,6 +57,36 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     return known_sensor(readings).filter(t.between(*TEMPERATURE_RANGE) & h.between(*HUMIDITY_RANGE))
 
 
+def sensor_anomalies(readings: DataFrame, window_ms: int = 86_400_000, least: int = 30, deviations: float = 3.0) -> DataFrame:
+    """Valid readings whose temperature is far from what the sensor reported just before.
+
+    A reading is compared with the distinct readings of the ``window_ms`` before it, if there are
+    ``least`` or more: it is returned if it differs from their mean by over ``deviations`` times their
+    standard deviation. Each sensor's time is cut into slices of one window's length, and every reading
+    also serves as past of the next slice. So a busy sensor is shared among many tasks. The sums over a
+    window are differences of running sums, which cost the same for any number of readings in it.
+    """
+    kept = validate_readings(readings).where("reading_ms is not null").select("sensor_id", "reading_ms", "temperature").distinct()
+    slice_no = F.floor(F.col("reading_ms") / window_ms)
+    sliced = kept.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+        "slice", F.when(F.col("own"), slice_no).otherwise(slice_no + 1)
+    )
+    order = Window.partitionBy("sensor_id", "slice").orderBy("reading_ms")
+    value = F.col("temperature").cast(DoubleType())
+
+    def within(column):
+        before, too_old = (order.rangeBetween(Window.unboundedPreceding, -ms) for ms in (1, window_ms + 1))
+        return F.coalesce(F.sum(column).over(before), F.lit(0)) - F.coalesce(F.sum(column).over(too_old), F.lit(0))
+
+    sums = sliced.select("*", within(F.lit(1)).alias("n"), within(value).alias("total"), within(value * value).alias("squares"))
+    mean = F.try_divide("total", "n")
+    spread = F.sqrt(F.greatest(F.try_divide("squares", "n") - mean * mean, F.lit(0.0)))
+    # A millionth of a degree covers what the running sums lose in rounding.
+    return sums.where(F.col("own") & (F.col("n") >= least) & (F.abs(value - mean) > deviations * spread + 1e-6)).select(
+        "sensor_id", "reading_ms", "temperature", mean.alias("baseline_mean"), F.col("n").alias("baseline_readings")
+    )
+
+
 def partial_statistics(readings: DataFrame) -> DataFrame:
     """Mergeable per-sensor partials; null measurements are skipped, rows all count."""
     t, h = F.col("temperature"), F.col("humidity")

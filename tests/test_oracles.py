@@ -23,6 +23,8 @@ CASES = [
     (retail_stream.stream_department_metrics, retail_stream.STREAM_DEPARTMENT_METRICS_SQL),
     (retail_stream.stream_holiday_comparison, retail_stream.STREAM_HOLIDAY_COMPARISON_SQL),
     (retail_stream.retail_continuation_job, retail_stream.CONTINUED_HISTORY_SQL),
+    (retail_stream.retail_rebuild_job, retail_stream.RETAIL_REBUILD_SQL),
+    (retail.markdown_effect, retail.MARKDOWN_EFFECT_SQL),
     (movies.ratings_by_user_job, movies.RATINGS_BY_USER_SQL),
     (movies.movie_duplicate_audit, movies.MOVIE_DUPLICATE_AUDIT_SQL),
     (movies.ratings_by_year_job, movies.RATINGS_BY_YEAR_SQL),
@@ -45,6 +47,7 @@ CASES = [
     (sensors.sensor_event_hour_archive, sensors.SENSOR_EVENT_HOUR_ARCHIVE_SQL),
     (sensors.sensor_retention, sensors.SENSOR_RETENTION_SQL),
     (sensors.sensor_outages, sensors.SENSOR_OUTAGES_SQL),
+    (sensors.sensor_anomalies, sensors.SENSOR_ANOMALIES_SQL),
     (equipment.match_equipment, equipment.MATCH_EQUIPMENT_SQL),
     (equipment.overdue_allocations, equipment.OVERDUE_ALLOCATIONS_SQL),
     (equipment.allocations_of_active, equipment.ALLOCATIONS_OF_ACTIVE_SQL),
@@ -77,6 +80,13 @@ def test_sensor_payload_roundtrip(spark, data_root):
     assert_matches_sql(out, data_dir, sensors.SENSOR_PAYLOAD_ROUNDTRIP_SQL)
 
 
+def test_decoded_sales_messages(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    out = retail_stream.decode_sales_messages(spark, data_dir)
+    assert out.where("payload is null").count() == 0
+    assert_matches_sql(out.drop("payload"), data_dir, retail_stream.DECODE_SALES_MESSAGES_SQL)
+
+
 def test_partition_profiles_cover_every_row(spark, data_root):
     from kestrel.jobs import layout
 

@@ -317,6 +317,14 @@ def test_flatten_hierarchy_preorder(spark):
     ]
 
 
+def test_hierarchy_of_a_long_chain(spark):
+    """A chain of 300 departments is found whole; a cycle and a department without its parent are left out."""
+    rows = [(i, i - 1 if i else None, f"d{i}") for i in range(300)] + [(400, 401, "x"), (401, 400, "y"), (402, 401, "z"), (500, 499, "lost")]
+    got = P.tree_levels(spark.createDataFrame(rows, "node_id long, parent_id long, name string")).collect()
+    assert sorted((r.node_id, r.depth) for r in got) == [(i, i) for i in range(300)]
+    assert all(r.path == "/".join(f"d{i}" for i in range(r.node_id + 1)) for r in got)
+
+
 def test_attach_to_hierarchy_codes(spark):
     nodes = spark.createDataFrame(
         [("root", None, "Org"), ("x", "root", "Sales"), ("y", "x", "East"), ("z", "y", "Sales")],
@@ -427,3 +435,14 @@ def test_sales_messages_keep_nulls_apart_from_zeros(spark):
     assert sorted(map(tuple, S.decode_sales_updates(messages).collect()), key=str) == sorted((r[2:] for r in rows), key=str)
     broken = spark.createDataFrame([(4, bytearray(b"\x0a\xff")), (5, None)], S.SALES_MESSAGE)
     assert [tuple(r) for r in S.decode_sales_updates(broken).collect()] == [(None,) * 5] * 2
+
+
+def test_sensor_anomalies_across_slices(spark):
+    """The day before a reading counts in full wherever its clock day begins; equal readings have no spread."""
+    hour = 3_600_000
+    steady = [(1, i * hour, 20.0 + i % 2, 40.0) for i in range(60)]
+    rows = steady + steady[:5] + [(1, 30 * hour + 1, 90.0, 40.0), (2, 5, 20.0, 40.0), (1, 31 * hour, None, 40.0)]
+    rows += [(3, i, 0.1, 40.0) for i in range(50)] + [(3, 50, 0.2, 40.0)]
+    readings = spark.createDataFrame(rows, "sensor_id int, reading_ms long, temperature float, humidity float")
+    got = sorted((r.sensor_id, r.reading_ms, r.baseline_readings) for r in S.sensor_anomalies(readings, least=24).collect())
+    assert got == [(1, 30 * hour + 1, 24), (3, 50, 50)]
