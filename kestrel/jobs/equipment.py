@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans import equipment as E
-from kestrel.session import work_dir
+from kestrel.plans.messages import route_notifications
+from kestrel.session import run_together, work_dir
 from kestrel.sources.files import publish_tables
 from kestrel.sources.tables import read_table
+from kestrel.streaming.transport import write_records
 
+MESSAGE_TOPIC = "equipment-allocation"
 AS_OF = date(2025, 1, 15)
 
 
@@ -118,3 +121,22 @@ SELECT id,
    AND COALESCE(equipment_condition, 'WORKING') IN ('WORKING', 'UNDER_MAINTENANCE', 'DAMAGED')) AS is_valid
 FROM equipment
 """
+
+
+def send_messages(messages: DataFrame, root: str) -> DataFrame:
+    """Publish equipment messages to their topic, deliver each to its receiver's log, and return them as stored.
+
+    Messages for unknown receivers go to ``dead`` instead of ``logs``.
+    """
+    spark = messages.sparkSession
+    messages.write.parquet(f"{root}/messages")
+    stored = spark.read.parquet(f"{root}/messages")
+    texts = stored.select(F.lit(MESSAGE_TOPIC).alias("topic"), "receiver", "message_type", E.message_text(stored).alias("message"))
+    body = F.to_json(F.struct("receiver", "message_type", "message"))
+    delivered, dead = route_notifications(spark, texts)
+    run_together(
+        lambda: write_records(texts.select("topic", F.col("receiver").alias("key"), body.alias("value")), f"{root}/topics"),
+        lambda: delivered.write.partitionBy("log").parquet(f"{root}/logs"),
+        lambda: dead.write.parquet(f"{root}/dead"),
+    )
+    return stored

@@ -9,8 +9,9 @@ distributed row number, so a type holding most requests is not one task.
 from __future__ import annotations
 
 from collections import namedtuple
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.ranking import with_row_number
@@ -319,6 +320,50 @@ def allocation_notifications(
     return out
 
 
+def equipment_messages(
+    allocations: DataFrame, requested: DataFrame, approvals: DataFrame, matches: DataFrame, returns: DataFrame, closed: DataFrame, overdue: DataFrame
+) -> DataFrame:
+    """One message per change, with just the fields that its type carries; the others are null.
+
+    ``subject_id`` is the allocation's id, for service updates the ticket's. The employee and the purpose
+    are those of the allocation.
+    """
+
+    def message(changes, kind, receiver, subject="id", of_employee=False, purpose=False, **fields):
+        fields = {"equipment_id": "bigint", "equipment_type": "string", "status": "string", "event_date": "date"} | fields
+        # A field is a column of the changes, or a null of its type.
+        values = [(F.lit(None).cast(v) if isinstance(v, str) else v).alias(k) for k, v in fields.items()]
+        flags = [F.lit(of_employee).alias("of_employee"), F.lit(purpose).alias("with_purpose")]
+        return changes.select(F.lit(kind).alias("message_type"), F.col(subject).alias("subject_id"), F.lit(receiver).alias("receiver"), *values, *flags)
+
+    item, repair = F.col("equipment_id"), F.col("needs_repair")
+    status = F.when(F.col("allocation_status") == REJECTED, REJECTED).otherwise("APPROVED")
+    parts = [
+        message(requested.where(F.col("allocation_status") == APPROVAL_PENDING), "ALLOCATION_REQUEST", "MANAGER", "request_id",
+                of_employee=True, purpose=True, equipment_type=F.col("equipment_type"), event_date=F.col("request_date")),
+        message(approvals.where("decision_applied"), "ALLOCATION_STATUS_UPDATE", "EMPLOYEE", of_employee=True, status=status),
+        message(matches.where(F.col("allocation_status") == ALLOCATED), "EQUIPMENT_ALLOCATED", "INVENTORY",
+                of_employee=True, equipment_id=item, event_date=F.col("expected_return_date")),
+        message(returns.where(~repair), "EQUIPMENT_RETURNED", "INVENTORY", equipment_id=item, event_date=F.col("return_date")),
+        message(returns.where(repair), "MAINTENANCE_REQUEST", "MAINTENANCE", equipment_id=item, event_date=F.col("return_date")),
+        message(closed, "MAINTENANCE_SERVICE_UPDATE", "INVENTORY", equipment_id=item, status=F.col("status")),
+        message(overdue, "OVERDUE_NOTIFICATION", "EMPLOYEE", of_employee=True, equipment_id=item, event_date=F.col("expected_return_date")),
+    ]
+    known = allocations.groupBy(F.col("id").alias("known_id")).agg(F.min(F.struct("employee_id", "purpose")).alias("known"))
+    joined = reduce(DataFrame.unionByName, parts).join(known, F.col("of_employee") & (F.col("subject_id") == F.col("known_id")), "left")
+    purpose = F.when(F.col("with_purpose"), F.col("known.purpose")).alias("purpose")
+    return joined.select(
+        "message_type", "subject_id", "receiver", F.col("known.employee_id").alias("employee_id"),
+        "equipment_id", "equipment_type", "status", "event_date", purpose,
+    )
+
+
+def message_text(messages: DataFrame) -> Column:
+    """All fields of a message that are not null, as ``name value`` pairs."""
+    named = [c for c in messages.columns if c not in ("message_type", "receiver")]
+    return F.concat_ws(", ", *[F.concat(F.lit(c.replace("_", " ") + " "), F.col(c).cast("string")) for c in named])
+
+
 def run_cycle(
     allocations: DataFrame,
     equipment: DataFrame,

@@ -446,3 +446,33 @@ def test_sensor_anomalies_across_slices(spark):
     readings = spark.createDataFrame(rows, "sensor_id int, reading_ms long, temperature float, humidity float")
     got = sorted((r.sensor_id, r.reading_ms, r.baseline_readings) for r in S.sensor_anomalies(readings, least=24).collect())
     assert got == [(1, 30 * hour + 1, 24), (3, 50, 50)]
+
+
+def test_equipment_messages_are_sent_with_their_fields(spark, tmp_path):
+    from kestrel.jobs.equipment import send_messages
+
+    day = dt.date(2025, 1, 2)
+    made = {
+        "allocations": ([(1, 10, "travel"), (2, 20, "work"), (3, 30, None)], "id long, employee_id long, purpose string"),
+        "requested": ([(1, "LAPTOP", day, "APPROVAL_PENDING"), (2, "LAPTOP", day, "REQUESTED")], "request_id long, equipment_type string, request_date date, allocation_status string"),
+        "approvals": ([(1, "REQUESTED", True), (2, "REJECTED", True), (3, "REJECTED", False)], "id long, allocation_status string, decision_applied boolean"),
+        "matches": ([(3, "ALLOCATED", 7, day), (2, "NO_MATCH", None, None)], "id long, allocation_status string, equipment_id long, expected_return_date date"),
+        "returns": ([(1, 5, day, True), (2, 6, day, False)], "id long, equipment_id long, return_date date, needs_repair boolean"),
+        "closed": ([(1, 5, "WORKING")], "id long, equipment_id long, status string"),
+        "overdue": ([(3, 7, day)], "id long, equipment_id long, expected_return_date date"),
+    }
+    messages = E.equipment_messages(**{name: spark.createDataFrame(*table) for name, table in made.items()})
+    got = {tuple(r) for r in send_messages(messages, str(tmp_path / "sent")).collect()}
+    assert got == {
+        ("ALLOCATION_REQUEST", 1, "MANAGER", 10, None, "LAPTOP", None, day, "travel"),
+        ("ALLOCATION_STATUS_UPDATE", 1, "EMPLOYEE", 10, None, None, "APPROVED", None, None),
+        ("ALLOCATION_STATUS_UPDATE", 2, "EMPLOYEE", 20, None, None, "REJECTED", None, None),
+        ("EQUIPMENT_ALLOCATED", 3, "INVENTORY", 30, 7, None, None, day, None),
+        ("MAINTENANCE_REQUEST", 1, "MAINTENANCE", None, 5, None, None, day, None),
+        ("EQUIPMENT_RETURNED", 2, "INVENTORY", None, 6, None, None, day, None),
+        ("MAINTENANCE_SERVICE_UPDATE", 1, "INVENTORY", None, 5, None, "WORKING", None, None),
+        ("OVERDUE_NOTIFICATION", 3, "EMPLOYEE", 30, 7, None, None, day, None),
+    }
+    logs = spark.read.parquet(str(tmp_path / "sent/logs"))
+    assert logs.count() == 8 and spark.read.json(str(tmp_path / "sent/topics")).count() == 8
+    assert "ALLOCATION_REQUEST :: subject id 1, employee id 10, equipment type LAPTOP, event date 2025-01-02, purpose travel" in {r.text for r in logs.collect()}
