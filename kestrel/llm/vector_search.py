@@ -103,7 +103,9 @@ def top_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20, sc
                     found.append([hits[0], hits[1], hits[2] // len(ids)])
                 yield batch_of(found, query_block=row["query_block"], data_block=row["data_block"])
 
-    lists = stored(to_all.join(data, "data_block").mapInArrow(list_best, HITS + ", query_block long, data_block long"), "lists")
+    # Sizes estimated from compressed files, before the copies are made, call for a broadcast,
+    # which would put every copy of the queries into the driver's memory.
+    lists = stored(to_all.join(data.hint("merge"), "data_block").mapInArrow(list_best, HITS + ", query_block long, data_block long"), "lists")
 
     best_first = [F.col("score").desc(), F.col("vec_id")]
     ranked = lists.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first)))
@@ -134,7 +136,7 @@ def top_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20, sc
                         found.append([hits[0][passes], hits[1][passes], scores[passes]])
                 yield batch_of(found)
 
-    more = open_blocks.join(asked, "query_block").join(data, "data_block").mapInArrow(resolve, HITS)
+    more = open_blocks.join(asked.hint("merge"), "query_block").join(data.hint("merge"), "data_block").mapInArrow(resolve, HITS)
     everything = lists.select("query_id", "vec_id", "score").unionByName(more).distinct()
     ranks = everything.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first)))
     return ranks.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

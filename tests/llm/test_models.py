@@ -49,6 +49,17 @@ def test_top_k_equals_brute_force(spark):
     assert top_by_inner_product(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_copies_of_queries_are_not_broadcast(spark):
+    made = np.random.default_rng(5).normal(size=(4_000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<float>")
+    limit = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "20m")
+    try:
+        assert top_by_inner_product(table, table.where("vec_id % 2 = 0"), block_rows=200).count() == 2_000 * 20
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", limit)
+
+
 def test_url_verdicts(spark):
     rules = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "bad.net/"))
     urls = [
