@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from kestrel.operators.ranking import with_row_number
 
 SECONDS_A_DAY = 86_400
-_SCORED = 4 << 20
+_USERS_AT_ONCE = 1_024
+_MOVIES_AT_ONCE = 2_048
+# Below any score of a rated movie.
+_UNRATED = -1e30
 
 
 def known_interest(ratings: DataFrame, cutoff: datetime, half_life_days: float) -> DataFrame:
@@ -35,35 +38,64 @@ def _numbered(ids: DataFrame, column: str, name: str) -> DataFrame:
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
-def _best_unseen(users: DataFrame, movies: list, k: int, rank: int) -> DataFrame:
-    """Each user's ``k`` best movies of a block: the highest product of factors, then the smaller id."""
-    ids = np.array([m.movie_id for m in movies], np.int64)
-    known = np.array([m.factors is not None for m in movies])
-    factors = np.array([m.factors for m in movies if m.factors is not None], np.float32).reshape(-1, rank).T
-    shared = users.sparkSession.sparkContext.broadcast((ids, known, factors))
+def _best_unseen(users: DataFrame, movies: pa.Table, k: int, rank: int) -> DataFrame:
+    """Each user's ``k`` best movies of a block: the highest product of factors, then the smaller id.
+
+    The block is in descending order of the length of the factors, and movies that nobody rated
+    yet come last. No product exceeds that of the two lengths, so a user is done as
+    soon as the ``k`` best so far are above what the next movies can reach.
+    """
+    vectors = movies.column("factors").combine_chunks()
+    rated = len(vectors) - vectors.null_count
+    factors = vectors.flatten().to_numpy().astype(np.float32).reshape(-1, rank)
+    shared = users.sparkSession.sparkContext.broadcast((movies.column("movie_id").to_numpy(), factors))
+
+    def best_of(own: np.ndarray, seen_by: np.ndarray, seen: np.ndarray, ids: np.ndarray, factors: np.ndarray):
+        """Row numbers, places of movies and scores; movie ``seen[i]`` is left out for row ``seen_by[i]``."""
+        lengths, reach = np.linalg.norm(factors, axis=1), np.linalg.norm(own, axis=1) * 1.0001
+        scores, places = np.full((len(own), k), -np.inf, np.float32), np.zeros((len(own), k), np.int64)
+        for start in [*range(0, rated, _MOVIES_AT_ONCE), *range(rated, len(ids), _MOVIES_AT_ONCE)]:
+            least = scores.min(axis=1)
+            open_rows = np.flatnonzero(least <= reach * lengths[start] if start < rated else least == -np.inf)
+            if not len(open_rows):
+                continue
+            end = min(start + _MOVIES_AT_ONCE, rated if start < rated else len(ids))
+            new = own[open_rows] @ factors[start:end].T if start < rated else np.full((len(open_rows), end - start), _UNRATED, np.float32)
+            at = np.full(len(own), -1)
+            at[open_rows] = np.arange(len(open_rows))
+            first, last = np.searchsorted(seen, [start, end])
+            rows = at[seen_by[first:last]]
+            new[rows[rows >= 0], seen[first:last][rows >= 0] - start] = -np.inf
+            both = np.concatenate([scores[open_rows], new], axis=1)
+            enough = np.partition(both, both.shape[1] - k, axis=1)[:, both.shape[1] - k]
+            row, column = np.nonzero((both >= enough[:, None]) & (both > -np.inf))
+            place = np.where(column < k, places[open_rows[row], np.minimum(column, k - 1)], column - k + start)
+            order = np.lexsort((ids[place], -both[row, column], row))
+            row, column, place = row[order], column[order], place[order]
+            nth = np.arange(len(row)) - np.searchsorted(row, row)
+            kept = nth < k
+            scores[open_rows] = -np.inf
+            scores[open_rows[row[kept]], nth[kept]] = both[row[kept], column[kept]]
+            places[open_rows[row[kept]], nth[kept]] = place[kept]
+        row, column = np.nonzero(scores > -np.inf)
+        return row, places[row, column], scores[row, column]
 
     def recommend(batches):
-        ids, known, factors = shared.value
-        step = max(1, _SCORED // len(ids))
+        ids, factors = shared.value
+        by_id = np.argsort(ids)
         for whole in batches:
-            for start in range(0, whole.num_rows, step):
-                batch = whole.slice(start, step)
+            for start in range(0, whole.num_rows, _USERS_AT_ONCE):
+                batch = whole.slice(start, _USERS_AT_ONCE)
                 own = batch.column("factors").flatten().to_numpy().reshape(batch.num_rows, -1)
-                # Movies that nobody rated yet come last.
-                scores = np.full((batch.num_rows, len(ids)), -1e30, np.float32)
-                scores[:, known] = own @ factors
                 seen = batch.column("seen")
                 rows = np.repeat(np.arange(batch.num_rows), np.diff(seen.offsets.to_numpy()))
                 movies = seen.flatten().to_numpy()
-                place = np.minimum(np.searchsorted(ids, movies), len(ids) - 1)
-                there = ids[place] == movies
-                scores[rows[there], place[there]] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                found = np.take_along_axis(scores, best, 1)
-                row, column = np.nonzero(found > -np.inf)
+                place = by_id[np.minimum(np.searchsorted(ids, movies, sorter=by_id), len(ids) - 1)]
+                there = np.flatnonzero(ids[place] == movies)
+                there = there[np.argsort(place[there])]
+                row, place, score = best_of(own, rows[there], place[there], ids, factors)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("user_id").take(pa.array(row)), pa.array(ids[best[row, column]]), pa.array(found[row, column])],
-                    ["user_id", "movie_id", "score"],
+                    [batch.column("user_id").take(pa.array(row)), pa.array(ids[place]), pa.array(score)], ["user_id", "movie_id", "score"]
                 )
 
     return users.mapInArrow(recommend, "user_id long, movie_id long, score float")
@@ -76,14 +108,14 @@ def recommend_movies(
     k: int = 10,
     half_life_days: float = 730.0,
     factors: int = 8,
-    block_movies: int = 200_000,
+    block_movies: int = 1_000_000,
 ) -> DataFrame:
     """The ``k`` movies of the catalogue that each user is most likely to rate next: user_id, rank, movie_id.
 
     Every user with a rating before ``cutoff`` gets movies not rated by then, fewer than ``k``
     only if no more are left. Users and movies are described by a few factors each, fitted
-    to all known interest. The catalogue is scored ``block_movies`` at a time within each
-    task, so scores are never stored for more than ``k`` movies a user and block.
+    to all known interest. The catalogue is searched ``block_movies`` at a time within each
+    task, strongest movies first, and scores are never stored for more than ``k`` movies a user and block.
     """
     spark = ratings.sparkSession
     interest = known_interest(ratings, cutoff, half_life_days).checkpoint()
@@ -100,10 +132,13 @@ def recommend_movies(
     own = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("factors"))
     asking = users.join(own, "user").join(seen, "user_id").select("user_id", "factors", "seen").checkpoint()
     of_movie = items.join(model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("factors")), "item")
-    described = with_row_number(catalogue.join(of_movie, "movie_id", "left").select("movie_id", "factors"), [F.col("movie_id")], "place")
+    length = F.aggregate("factors", F.lit(0.0), lambda total, x: total + x * x)
+    described = with_row_number(
+        catalogue.join(of_movie, "movie_id", "left").select("movie_id", "factors"), [length.desc_nulls_last(), F.col("movie_id")], "place"
+    )
     best = None
     for first in range(0, described.count(), block_movies):
-        block = described.where(F.col("place").between(first + 1, first + block_movies)).orderBy("movie_id").collect()
+        block = described.where(F.col("place").between(first + 1, first + block_movies)).orderBy("place").select("movie_id", "factors").toArrow()
         part = _best_unseen(asking, block, k, factors)
         best = part if best is None else best.unionByName(part)
     if best is None:

@@ -2,10 +2,12 @@
 
 from datetime import date, datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.plans.forecast import forecast_errors, forecast_sales
-from kestrel.plans.recommendations import later_hits, recommend_movies
+from kestrel.plans.recommendations import _best_unseen, later_hits, recommend_movies
 from kestrel.sources.tables import read_table
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -46,6 +48,23 @@ def test_each_user_gets_all_unseen_movies_of_a_small_catalogue(spark):
     assert recommend_movies(spark.createDataFrame([], RATINGS), movies, START).count() == 0
 
 
+def test_best_movies_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    # Whole numbers, so that products are exact and many are equal.
+    movies = rng.integers(-3, 4, (6_000, 4)) * rng.integers(1, 9, (6_000, 1))
+    movies, ids = movies[np.argsort(-(movies**2).sum(axis=1))], rng.permutation(7_000)
+    users, k = rng.integers(-3, 4, (60, 4)), 10
+    seen = [rng.choice(ids, 50, replace=False).tolist() if u else ids[3:].tolist() for u in range(60)]
+    catalogue = pa.table({"movie_id": ids, "factors": pa.array([*movies.astype(float).tolist(), *[None] * 1_000], pa.list_(pa.float64()))})
+    asking = spark.createDataFrame([(u, users[u].astype(float).tolist(), seen[u]) for u in range(60)], "user_id long, factors array<float>, seen array<long>")
+    got = {(r.user_id, r.movie_id) for r in _best_unseen(asking, catalogue, k, 4).collect()}
+    want = set()
+    for u in range(60):
+        scores = dict(zip(ids.tolist(), [*(movies @ users[u]).tolist(), *[-1e30] * 1_000]))
+        want |= {(u, m) for m in sorted(scores.keys() - set(seen[u]), key=lambda m: (-scores[m], m))[:k]}
+    assert got == want
+
+
 @pytest.mark.parametrize("scale", ["0.01", "0.1"])
 def test_forecast_beats_the_series_means(spark, data_root, scale):
     folder = f"{data_root}/sf{scale}"
