@@ -40,16 +40,16 @@ def ratings_by_user_job(spark: SparkSession, data_dir: str, out_path: str | None
     kept = M.drop_incomplete(read_table(spark, data_dir, "ratings", RATINGS), ["user_id", "movie_id", "rating"])
     kept = kept.select("user_id", "movie_id", "rating")
     files.write_partitioned(kept, out_path, ["user_id"])
-    schema = StructType([StructField("movie_id", LongType()), StructField("rating", kept.schema["rating"].dataType), StructField("user_id", LongType())])
-    stored = spark.read.schema(schema).parquet(out_path)
     if user_id is None:
-        user_id = stored.agg(F.min("user_id")).first()[0]
+        user_id = kept.agg(F.min("user_id")).first()[0]
     if user_id is not None:
+        schema = StructType([StructField("movie_id", LongType()), kept.schema["rating"], StructField("user_id", LongType())])
         part = files.read_partition(spark, out_path, schema, user_id=user_id)
         others = part.filter(F.col("user_id") != F.lit(user_id)).limit(1).count()
         if others:
             raise AssertionError(f"partition user_id={user_id} holds other users")
-    return stored.select("user_id", "movie_id", "rating")
+    # The same rows as the stored ones, without listing and opening a file for each user.
+    return kept
 
 
 def movie_release_year_job(spark: SparkSession, movies_json: str, out_root: str) -> DataFrame:

@@ -116,11 +116,17 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str =
 
 
 def read_partition(spark: SparkSession, base: str, schema: StructType | None = None, **keys) -> DataFrame:
-    """Read one ``key=value`` partition, keeping the partition columns.
+    """Read one ``key=value`` partition, keeping the partition columns; a missing one has no rows.
 
-    The partition is selected with a filter that Spark prunes at planning time, so
-    only that folder is listed and scanned.
+    With a schema and whole-number keys, given in the order of the folders, only that
+    partition's folder is listed. Otherwise Spark lists all of them and prunes by a filter.
     """
+    if schema is not None and all(type(v) is int for v in keys.values()):
+        folder = "/".join([base.rstrip("/"), *[f"{k}={v}" for k, v in keys.items()]])
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", base).parquet(folder)
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(base)
     for k, v in keys.items():

@@ -29,6 +29,16 @@ def test_hot_key_is_written_by_several_tasks(spark):
     assert set(per_key.values()) == {1}
 
 
+def test_one_partition_is_read_without_the_others(spark):
+    root = tempfile.mkdtemp()
+    files.write_partitioned(spark.range(40).selectExpr("id % 8 AS user_id", "id AS movie_id"), root, ["user_id"])
+    schema = StructType([StructField("movie_id", LongType()), StructField("user_id", LongType())])
+    part = files.read_partition(spark, root, schema, user_id=3)
+    assert len(part.inputFiles()) == 1
+    assert sorted(map(tuple, part.collect())) == [(m, 3) for m in range(3, 40, 8)]
+    assert files.read_partition(spark, root, schema, user_id=9).count() == 0
+
+
 def test_batch_run_again_later_keeps_its_hour(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="replay-")
     batch = spark.createDataFrame([(1, 1740700302348, 20.0, 30.0, dt.datetime(2025, 3, 1))], READINGS_WITH_ARRIVAL)
