@@ -124,3 +124,15 @@ def test_equal_lines_are_numbered_apart(spark):
     texts = spark.createDataFrame([("b\na",), ("b\nb",), (None,), ("b\na",)], "text string")
     got = sorted((r.position, r.line) for r in sorted_lines(texts).collect())
     assert got == [(1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, "b"), (6, "b")]
+
+
+def test_large_tables_are_shuffled_into_more_tasks(spark):
+    from kestrel.session import in_small_tasks, writer_tasks
+
+    df = spark.range(3000).selectExpr("id DIV 3 AS k", "id")
+    tasks = in_small_tasks(df, ["k"], rows=100)
+    assert tasks.rdd.getNumPartitions() == 30 > writer_tasks(spark)
+    # Grouping by the same key needs no second shuffle into fewer tasks.
+    assert tasks.groupBy("k").count().rdd.getNumPartitions() == 30
+    assert {tuple(r) for r in tasks.collect()} == {tuple(r) for r in df.collect()}
+    assert in_small_tasks(df, ["k"]) is df
