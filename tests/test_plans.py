@@ -97,6 +97,21 @@ def test_binary_records_roundtrip_and_truncation(spark):
     assert tuple(r) == (None, None, None, None)
 
 
+def test_columns_of_numbers_make_the_same_messages_as_single_rows():
+    import pyarrow as pa
+
+    from kestrel.functions import binary_records as B
+
+    fields = [("a", 1, "int32"), ("b", 2, "int64"), ("c", 3, "float"), ("d", 4, "double")]
+    rows = [(7, 2**62, 1.5, -0.0), (0, 0, 0.0, 0.0), (None, None, None, None), (-1, -(2**63), float("inf"), 1e300), (300, 127, -2.25, None)]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.float32(), pa.float64()))]
+    for presence in (False, True):
+        cls = B._message_class_builder()("Numbers", fields, presence)
+        expect = [cls(**{f: v for (f, *_), v in zip(fields, row) if v is not None}).SerializeToString() for row in rows]
+        packed = B._number_packer()(columns, fields, presence)
+        assert packed.to_pylist() == expect
+
+
 def test_text_counts(spark):
     docs = spark.createDataFrame(
         [("one",), ("one two",), ("one two  three",), (" a b c d ",), ("x y z w v",), (None,)], "text string"
