@@ -110,6 +110,21 @@ def test_columns_of_numbers_make_the_same_messages_as_single_rows():
         expect = [cls(**{f: v for (f, *_), v in zip(fields, row) if v is not None}).SerializeToString() for row in rows]
         packed = B._number_packer()(columns, fields, presence)
         assert packed.to_pylist() == expect
+        values, read = B._number_unpacker()(packed, fields)
+        # Negative whole numbers are left to the row-wise parser.
+        assert read.tolist() == [True, True, True, False, True]
+        assert [v[0].item() for v, _ in values] == list(rows[0]) and [v[4].item() for v, _ in values] == [300, 127, -2.25, 0.0]
+
+
+def test_messages_in_another_layout_are_read_too(spark):
+    from kestrel.functions import binary_records as B
+    from kestrel.schemas import SENSOR_READING
+
+    # Made-up payloads: fields out of order, a field sent twice, an unknown field, and nothing at all.
+    payloads = [b"\x10\x05\x08\x01", b"\x08\x01\x08\x02", b"\x08\x03\x48\x01", b"", None]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload binary")
+    rows = B.decode(df, B.SENSOR_READING_FIELDS, "SensorReading", SENSOR_READING, col="payload", keep=["i"]).orderBy("i").collect()
+    assert [tuple(r)[1:3] for r in rows] == [(1, 5), (2, 0), (3, 0), (0, 0), (None, None)]
 
 
 def test_text_counts(spark):
