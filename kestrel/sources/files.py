@@ -6,9 +6,16 @@ there; nothing here deletes a path it did not create.
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Mapping, Sequence
-
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +25,11 @@ from kestrel.session import clustered, run_together
 # Spark's own class name for the Avro file source; works without the short alias.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Types whose Parquet form is the same from Spark and from Arrow, and those of them that name folders as they are.
+_PLAIN_TYPES = {"byte", "short", "integer", "long", "float", "double", "boolean", "string", "binary", "date"}
+_FOLDER_TYPES = {"byte", "short", "integer", "long", "date"}
+_ROW_GROUP_BYTES = 64 << 20
+
 # Text cells are kept byte for byte: no trimming on write or read.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -110,9 +122,85 @@ def write_parquet(df: DataFrame, path: str, single_file: bool = False, mode: str
 
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
-    """Parquet in ``key=value`` folders, clustered first so each folder gets few files."""
+    """Parquet in ``key=value`` folders, clustered first so each folder gets few files.
+
+    On a mounted file system Hadoop may start a process for each file and folder, only to set
+    its mode. There the tasks write plain columns with Arrow, to the same layout.
+    """
     keys = list(keys)
-    clustered(df, keys).write.mode(mode).partitionBy(*keys).parquet(path)
+    root = _mounted_path(df.sparkSession, path)
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    plain = set(types.values()) <= _PLAIN_TYPES and all(types.get(k) in _FOLDER_TYPES for k in keys) and len(types) > len(keys)
+    static = df.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+    if root and plain and (mode == "append" or (mode == "overwrite" and static)):
+        _write_folders(clustered(df, keys), path, root, keys, mode)
+    else:
+        clustered(df, keys).write.mode(mode).partitionBy(*keys).parquet(path)
+
+
+def _mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None on other stores."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(target).toUri().getPath() if store.getUri().getScheme() == "file" else None
+
+
+def _write_folders(df: DataFrame, path: str, root: str, keys: list[str], mode: str) -> None:
+    """Write each task's rows to one file per folder.
+
+    A file appears when it is whole, and a task that runs again replaces its own files.
+    The table is marked as finished at the end.
+    """
+    columns = [c for c in df.columns if c not in keys]
+    none = df.sparkSession.createDataFrame([], df.schema).write.partitionBy(*keys)
+    none.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    names = [F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))) for k in keys]
+    run = uuid.uuid4().hex
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():05d}-{run}.snappy.parquet"
+        for folder, tables in _by_folder(batches):
+            os.makedirs(f"{root}/{folder}", exist_ok=True)
+            hidden = f"{root}/{folder}/.{name}.{task.taskAttemptId()}"
+            first = next(tables)
+            with pq.ParquetWriter(hidden, first.schema, compression="snappy", store_schema=False) as writer:
+                writer.write_table(first)
+                for table in tables:
+                    writer.write_table(table)
+            os.replace(hidden, f"{root}/{folder}/{name}")
+        yield from ()
+
+    rows = df.select(*columns, F.concat_ws("/", *names).alias("__folder")).sortWithinPartitions("__folder")
+    rows.mapInArrow(write, "done boolean").collect()
+    none.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
+def _by_folder(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.Table]]]:
+    """Rows sorted by their last column, the folder: each folder once, with its rows in tables of bounded size."""
+
+    def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            folders = pc.run_end_encode(batch.column(batch.num_columns - 1))
+            rows = batch.select(range(batch.num_columns - 1))
+            start = 0
+            for folder, end in zip(folders.values.to_pylist(), folders.run_ends.to_pylist()):
+                yield folder, rows.slice(start, end - start)
+                start = end
+
+    def tables(group: Iterator[tuple[str, pa.RecordBatch]]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for _, rows in group:
+            held.append(rows)
+            size += rows.nbytes
+            if size >= _ROW_GROUP_BYTES:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+    for folder, group in groupby(runs(), key=itemgetter(0)):
+        yield folder, tables(group)
 
 
 def read_partition(spark: SparkSession, base: str, schema: StructType | None = None, **keys) -> DataFrame:

@@ -29,6 +29,33 @@ def test_hot_key_is_written_by_several_tasks(spark):
     assert set(per_key.values()) == {1}
 
 
+def test_folders_are_written_without_a_process_for_each(spark):
+    def started() -> int:
+        with open("/proc/stat") as stat:
+            return next(int(line.split()[1]) for line in stat if line.startswith("processes"))
+
+    path = tempfile.mkdtemp(prefix="folders-") + "/out"
+    rows = spark.range(1600).selectExpr("id % 800 AS store", "DATE'2024-01-05' AS date", "id * 0.5D AS sales", "CAST(id AS string) AS flag")
+    files.write_partitioned(rows.limit(4), path, ["store", "date"])
+    before = started()
+    files.write_partitioned(rows, path, ["store", "date"])
+    assert started() - before < 800
+    back = spark.read.schema(rows.schema).parquet(path)
+    assert sorted(map(tuple, back.select(rows.columns).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_folders_keep_missing_keys_and_appended_rows(spark):
+    path = tempfile.mkdtemp(prefix="folders-") + "/out"
+    rows = spark.createDataFrame([(None, dt.date(2024, 1, 5), None), (-3, None, "a"), (-3, None, "")], "store long, date date, flag string")
+    files.write_partitioned(rows.limit(1), path, ["store", "date"])
+    files.write_partitioned(rows, path, ["store", "date"])
+    files.write_partitioned(rows, path, ["store", "date"], mode="append")
+    back = spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect() * 2))
+    files.write_partitioned(rows.limit(0), path, ["store", "date"])
+    assert spark.read.schema(rows.schema).parquet(path).count() == 0
+
+
 def test_one_partition_is_read_without_the_others(spark):
     root = tempfile.mkdtemp()
     files.write_partitioned(spark.range(40).selectExpr("id % 8 AS user_id", "id AS movie_id"), root, ["user_id"])
