@@ -30,6 +30,9 @@ _PLAIN_TYPES = {"byte", "short", "integer", "long", "float", "double", "boolean"
 _FOLDER_TYPES = {"byte", "short", "integer", "long", "date"}
 _ROW_GROUP_BYTES = 64 << 20
 
+# One task reads a whole CSV file, as its cells may hold line breaks; a table therefore gets many files.
+_CSV_FILE_ROWS = 250_000
+
 # Text cells are kept byte for byte: no trimming on write or read.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -55,7 +58,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> None:
     """Headerless CSV by default: overwrite to seed a history, append to extend it."""
-    df.write.mode(mode).options(header=str(header).lower(), **_KEEP_SPACES).csv(path)
+    df.write.mode(mode).options(header=str(header).lower(), maxRecordsPerFile=_CSV_FILE_ROWS, **_KEEP_SPACES).csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -56,6 +56,15 @@ def test_folders_keep_missing_keys_and_appended_rows(spark):
     assert spark.read.schema(rows.schema).parquet(path).count() == 0
 
 
+def test_large_csv_is_read_by_several_tasks(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    rows = spark.range(600_000).coalesce(1)
+    files.write_csv(rows, path)
+    back = files.read_csv_typed(spark, path, rows.schema)
+    assert back.rdd.getNumPartitions() > 1
+    assert back.distinct().count() == 600_000
+
+
 def test_one_partition_is_read_without_the_others(spark):
     root = tempfile.mkdtemp()
     files.write_partitioned(spark.range(40).selectExpr("id % 8 AS user_id", "id AS movie_id"), root, ["user_id"])
