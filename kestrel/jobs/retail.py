@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.plans import retail
 from kestrel.plans.forecast import forecast_errors, forecast_sales
 from kestrel.schemas import ENRICHED_SALES, STORE_FEATURES, STORES, WEEKLY_SALES
-from kestrel.session import run_together, use_utc, work_dir
+from kestrel.session import run_together, spread, use_utc, work_dir
 from kestrel.sources import files
 from kestrel.sources.tables import read_table
 from kestrel.streaming.retail import write_history
@@ -67,7 +67,7 @@ def publish_sales(spark: SparkSession, data_dir: str, history: DataFrame, out_ro
     """
     use_utc(spark)
     enriched = retail.enrich_sales(
-        history,
+        spread(history),
         read_table(spark, data_dir, "stores", STORES),
         read_table(spark, data_dir, "store_features", STORE_FEATURES),
     )
@@ -76,6 +76,8 @@ def publish_sales(spark: SparkSession, data_dir: str, history: DataFrame, out_ro
     # re-reading the thousands of small store/date files the write produces.
     facts = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Filled before the writes start: each of them would compute the facts that others are still storing.
+        facts.count()
         metrics = retail.store_metrics(facts)
         # The writes are independent; run them as concurrent jobs.
         run_together(

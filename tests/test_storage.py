@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kestrel.jobs import retail_stream
+from kestrel.jobs.retail import retail_batch_job
 from kestrel.jobs.sensors import READINGS_WITH_ARRIVAL
 from kestrel.plans import sensors as P
 from kestrel.plans.text import sorted_lines
@@ -65,6 +66,11 @@ def test_large_csv_is_read_by_several_tasks(spark):
     assert back.distinct().count() == 600_000
 
 
+def test_sales_in_one_file_are_enriched_by_several_tasks(spark, odd):
+    facts = retail_batch_job(spark, odd, tempfile.mkdtemp(prefix="facts-"))
+    assert facts.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
+
+
 def test_one_partition_is_read_without_the_others(spark):
     root = tempfile.mkdtemp()
     files.write_partitioned(spark.range(40).selectExpr("id % 8 AS user_id", "id AS movie_id"), root, ["user_id"])
