@@ -12,6 +12,7 @@ from kestrel.jobs.retail import retail_batch_job
 from kestrel.jobs.sensors import READINGS_WITH_ARRIVAL
 from kestrel.plans import sensors as P
 from kestrel.plans.text import sorted_lines
+from kestrel.schemas import STORE_FEATURES, STORES, WEEKLY_SALES
 from kestrel.sources import files
 from kestrel.streaming import parts
 from kestrel.streaming import retail as SR
@@ -66,8 +67,14 @@ def test_large_csv_is_read_by_several_tasks(spark):
     assert back.distinct().count() == 600_000
 
 
-def test_sales_in_one_file_are_enriched_by_several_tasks(spark, odd):
-    facts = retail_batch_job(spark, odd, tempfile.mkdtemp(prefix="facts-"))
+def test_sales_in_one_file_are_enriched_by_several_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="facts-")
+    sales = spark.createDataFrame([(s, d, dt.date(2024, 1, 5), 10.0 * d, "FALSE") for s in (1, 2) for d in range(1, 30)], WEEKLY_SALES)
+    tables = {"weekly_sales": sales, "stores": spark.createDataFrame([], STORES), "store_features": spark.createDataFrame([], STORE_FEATURES)}
+    for name, rows in tables.items():
+        files.write_parquet(rows, f"{folder}/{name}.parquet", single_file=True)
+    facts = retail_batch_job(spark, folder, f"{folder}/out")
+    assert facts.count() == 58
     assert facts.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
 
 
